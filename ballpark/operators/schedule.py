@@ -117,11 +117,9 @@ def schedule_columns(schedule: DataFrame) -> DataFrame:
 
 
 def _day_game_filter(column: str, team: str) -> Column:
-    # Null-safe: a null team or time of day is false, never null.
-    return F.coalesce(
-        (F.col(column) == F.lit(team)) & (F.col("time_of_day") == F.lit(schemas.DAY_GAME)),
-        F.lit(False),
-    )
+    # A plain conjunction of equalities, so Parquet and other sources get both
+    # pushed down; a null team or time of day makes it null, which drops the row.
+    return (F.col(column) == F.lit(team)) & (F.col("time_of_day") == F.lit(schemas.DAY_GAME))
 
 
 def away_day_games(schedule: DataFrame, team: str) -> DataFrame:
