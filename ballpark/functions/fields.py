@@ -42,6 +42,29 @@ def split_line(line: ColumnOrName, limit: int = -1) -> Column:
     return F.split(trim_trailing_commas(line), ",", limit)
 
 
+def split_head(line: ColumnOrName, positions: int) -> Column:
+    """The first ``positions`` fields of a line, then the rest of it as one element.
+
+    Unlike :func:`split_line` the line is not trimmed first, which would scan all
+    of a long line; fields before the rest are exact either way. Use
+    :func:`reaches` to tell whether a line has a field at a position.
+    """
+    return F.split(_col(line), ",", positions + 1)
+
+
+def reaches(head: ColumnOrName, position: int) -> Column:
+    """True when a line split by :func:`split_head` has a field at ``position``.
+
+    That is, when :func:`split_line` would give more than ``position`` fields:
+    the field there is not empty, or something other than commas follows it.
+    The rest of the line is only looked at when the field is empty.
+    """
+    h = _col(head)
+    n = F.size(h)
+    tail_has_text = (n > position + 1) & (F.length(F.translate(F.get(h, position + 1), ",", "")) > 0)
+    return (n > position) & ((F.get(h, position) != F.lit("")) | tail_has_text)
+
+
 def field(fields: ColumnOrName, position: int) -> Column:
     """Field at a 0-based position, null past the end of the array."""
     return F.get(_col(fields), position)
@@ -100,21 +123,22 @@ def join_fields(fields: ColumnOrName) -> Column:
     return F.array_join(_col(fields), ",")
 
 
-def game_line_problem(fields: ColumnOrName) -> Column:
-    """Name of the first rule a split game-log line breaks, or null when none.
+def game_line_problem(head: ColumnOrName) -> Column:
+    """Name of the first rule a game-log line breaks, or null when none.
 
-    Rules, in order: ``too_few_fields`` when the line does not reach the home
-    team's home runs; ``bad_date`` when the date without quotes is shorter than
-    four characters; ``bad_number`` when a score or home-run field is not a 32-bit
+    ``head`` is the line split by ``split_head(line, GAME_MIN_FIELDS)``. Rules, in
+    order: ``too_few_fields`` when the line does not reach the home team's home
+    runs; ``bad_date`` when the date without quotes is shorter than four
+    characters; ``bad_number`` when a score or home-run field is not a 32-bit
     decimal integer.
     """
-    f = _col(fields)
+    f = _col(head)
     numbers_ok = None
     for position in schemas.GAME_INT_FIELDS.values():
         ok = is_integer_text(field(f, position))
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
     return (
-        F.when(field_count(f) < schemas.GAME_MIN_FIELDS, F.lit("too_few_fields"))
+        F.when(~reaches(f, schemas.GAME_MIN_FIELDS - 1), F.lit("too_few_fields"))
         .when(F.length(unquote(field(f, schemas.GAME_DATE))) < 4, F.lit("bad_date"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
@@ -123,9 +147,10 @@ def game_line_problem(fields: ColumnOrName) -> Column:
 def fail_on_problem(problem: Column, value: Column, what: ColumnOrName) -> Column:
     """``value`` when ``problem`` is null; otherwise fail the job.
 
-    Every column guarded this way carries the full check, so the check cannot be
-    pruned away when a query reads only some of the columns. Spark evaluates the
-    shared check once per row (common subexpression elimination).
+    Every column guarded this way depends on the check, so the check cannot be
+    pruned away when a query reads only some of the columns. Pass ``problem`` as
+    a column computed once in an earlier projection, so that guarding several
+    columns does not repeat the check.
     """
     message = F.concat(F.lit("malformed line ("), problem, F.lit("): "), F.substring(_col(what), 1, 120))
     return F.when(problem.isNull(), value).otherwise(F.raise_error(message))

@@ -22,6 +22,7 @@ from ballpark.functions import fields as fx
 
 _LINE = "_line"
 _FIELDS = "_fields"
+_PROBLEM = "_problem"
 
 
 def _split(lines: DataFrame, line_col: str, keep: Sequence[str], limit: int) -> DataFrame:
@@ -32,6 +33,20 @@ def _split(lines: DataFrame, line_col: str, keep: Sequence[str], limit: int) ->
     )
 
 
+def _head(lines: DataFrame, line_col: str, keep: Sequence[str], positions: int) -> DataFrame:
+    return lines.select(
+        *keep,
+        F.col(line_col).alias(_LINE),
+        fx.split_head(line_col, positions).alias(_FIELDS),
+    )
+
+
+def _checked_head(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
+    """Split heads of game-log lines with the first broken rule, computed once per line."""
+    staged = _head(lines, line_col, keep, schemas.GAME_MIN_FIELDS)
+    return staged.select(*keep, _LINE, _FIELDS, fx.game_line_problem(_FIELDS).alias(_PROBLEM))
+
+
 def _game_columns(guard) -> list[Column]:
     f = F.col(_FIELDS)
     cols = [
@@ -50,22 +65,23 @@ def parse_games(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     The season is the first four characters of the date without quotes; team
     codes lose their quotes and keep their case. Quoted and bare lines of the same
     game give the same values. Only the first 55 pieces of a line are cut, so a
-    long free-text note at the end costs one copy, not a split.
+    long free-text note at the end costs one copy, not a split. The line check is
+    computed once per line in its own projection and every output column refers
+    to it, so it is neither repeated per column nor pruned away.
     """
-    staged = _split(lines, line_col, keep, schemas.GAME_MIN_FIELDS + 1)
-    problem = fx.game_line_problem(F.col(_FIELDS))
+    checked = _checked_head(lines, line_col, keep)
+    problem = F.col(_PROBLEM)
 
     def guard(c: Column) -> Column:
         return fx.fail_on_problem(problem, c, F.col(_LINE))
 
-    return staged.select(*keep, *_game_columns(guard))
+    return checked.select(*keep, *_game_columns(guard))
 
 
 def check_game_log_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per line: ``ok`` and ``problem``, the first rule the line breaks."""
-    staged = _split(lines, line_col, keep, schemas.GAME_MIN_FIELDS + 1)
-    problem = fx.game_line_problem(F.col(_FIELDS))
-    return staged.select(*keep, problem.isNull().alias("ok"), problem.alias("problem"))
+    checked = _checked_head(lines, line_col, keep)
+    return checked.select(*keep, F.col(_PROBLEM).isNull().alias("ok"), F.col(_PROBLEM).alias("problem"))
 
 
 def split_fields(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -78,15 +94,15 @@ def field_at(lines: DataFrame, position: int, line_col: str = "line", keep: Sequ
     """The field at a 0-based position of every line; a shorter line fails the job."""
     if position < 0:
         raise ValueError("position must be 0 or more")
-    staged = _split(lines, line_col, keep, position + 2)
-    problem = F.when(fx.field_count(_FIELDS) <= position, F.lit(f"no field at position {position}"))
+    staged = _head(lines, line_col, keep, position + 1)
+    problem = F.when(~fx.reaches(_FIELDS, position), F.lit(f"no field at position {position}"))
     value = fx.fail_on_problem(problem, fx.field(_FIELDS, position), F.col(_LINE))
     return staged.select(*keep, value.alias("field"))
 
 
 def season_of(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Season year of every line; a date shorter than four characters fails the job."""
-    staged = _split(lines, line_col, keep, schemas.GAME_DATE + 2)
+    staged = _head(lines, line_col, keep, schemas.GAME_DATE + 1)
     date = fx.unquote(fx.field(_FIELDS, schemas.GAME_DATE))
     problem = F.when(F.length(date) < 4, F.lit("bad_date"))
     return staged.select(*keep, fx.fail_on_problem(problem, F.substring(date, 1, 4), F.col(_LINE)).alias("season"))
