@@ -4,7 +4,7 @@ All helpers return :class:`pyspark.sql.Column` objects built from Spark's built-
 functions, so they run inside whole-stage code generation and never call Python
 per row.
 
-Splitting follows the rules of the original text jobs: a line is cut at every
+Splitting follows one rule everywhere: a line is cut at every
 comma, quotes are not special (a quoted comma splits too), and empty fields at the
 end of a line are dropped while empty fields in the middle stay.
 """
