@@ -61,6 +61,9 @@ def reaches(head: ColumnOrName, position: int) -> Column:
     """
     h = _col(head)
     n = F.size(h)
+    if position == 0:
+        # Every line, even an empty one, has a field at position 0.
+        return n > 0
     tail_has_text = (n > position + 1) & (F.length(F.translate(F.get(h, position + 1), ",", "")) > 0)
     return (n > position) & ((F.get(h, position) != F.lit("")) | tail_has_text)
 

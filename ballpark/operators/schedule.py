@@ -132,6 +132,12 @@ def home_day_games(schedule: DataFrame, team: str) -> DataFrame:
     return schedule.where(_day_game_filter("home_team", team))
 
 
+def team_day_games(schedule: DataFrame, team: str) -> DataFrame:
+    """Schedule rows where ``team`` plays a day game, visiting or hosting."""
+    plays = (F.col("visiting_team") == F.lit(team)) | (F.col("home_team") == F.lit(team))
+    return schedule.where((F.col("time_of_day") == F.lit(schemas.DAY_GAME)) & plays)
+
+
 def day_game_counts(schedule: DataFrame) -> DataFrame:
     """Per team: how many day games it plays away and how many at home.
 

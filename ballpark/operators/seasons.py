@@ -105,23 +105,34 @@ def role_totals(games: DataFrame) -> DataFrame:
 
     One row per team-season that played in either role; the subtotals of a role it
     did not play are 0. This is the pairing of away totals with home totals done
-    in one aggregation: one shuffle instead of two aggregations and a join.
+    in one aggregation: one shuffle instead of two aggregations and a join. Each
+    game gives one row per team whose other role's counters are 0, so the
+    aggregation is plain sums.
     """
-    results = team_results(games)
-    is_away = F.col("role") == F.lit(AWAY)
-    is_home = F.col("role") == F.lit(HOME)
-
-    def when(cond: Column, value: Column) -> Column:
-        return F.when(cond, value).otherwise(F.lit(0))
-
-    return results.groupBy(*KEY).agg(
-        F.sum(when(is_away, F.lit(1))).cast("bigint").alias("away_games"),
-        F.sum(when(is_away, F.col("win"))).cast("bigint").alias("away_wins"),
-        F.sum(when(is_away, F.col("home_runs"))).cast("bigint").alias("away_home_runs"),
-        F.sum(when(is_home, F.lit(1))).cast("bigint").alias("home_games"),
-        F.sum(when(is_home, F.col("win"))).cast("bigint").alias("home_wins"),
-        F.sum(when(is_home, F.col("home_runs"))).cast("bigint").alias("home_home_runs"),
+    zero = F.lit(0)
+
+    def side(team: str, own: str, opponent: str, home_runs: str, away: bool) -> Column:
+        counters = [F.lit(1), fx.win_flag(own, opponent), F.col(home_runs)]
+        away_part = counters if away else [zero, zero, zero]
+        home_part = [zero, zero, zero] if away else counters
+        names = ["away_games", "away_wins", "away_home_runs", "home_games", "home_wins", "home_home_runs"]
+        values = [*away_part, *home_part]
+        return F.struct(
+            F.col(team).alias("team"),
+            F.col("season"),
+            *[v.alias(n) for v, n in zip(values, names, strict=True)],
+        )
+
+    rows = games.select(
+        F.inline(
+            F.array(
+                side("visiting_team", "visiting_score", "home_score", "visiting_home_runs", away=True),
+                side("home_team", "home_score", "visiting_score", "home_home_runs", away=False),
+            )
+        )
     )
+    counters = ["away_games", "away_wins", "away_home_runs", "home_games", "home_wins", "home_home_runs"]
+    return rows.groupBy(*KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
 
 
 def has_both_sides() -> Column:

@@ -76,16 +76,31 @@ def day_games_to_tables(
     back with a ``role`` column.
     """
     spark = schedule_table.sparkSession
-    rows = schedule.schedule_columns(schedule_table)
-    tables.create_tables(
-        [(schedule.away_day_games(rows, team), away_table), (schedule.home_day_games(rows, team), home_table)],
-        format=format,
-        paths=[away_path, home_path],
-        columns=schemas.SCHEDULE_STORE_COLUMNS,
-    )
+    away, home, selected = _team_day_games(schedule_table, team)
+    try:
+        tables.create_tables(
+            [(away, away_table), (home, home_table)],
+            format=format,
+            paths=[away_path, home_path],
+            columns=schemas.SCHEDULE_STORE_COLUMNS,
+        )
+    finally:
+        selected.unpersist()
     return _read_back_tables(spark, away_table, home_table)
 
 
+def _team_day_games(schedule_table: DataFrame, team: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A team's away and home day games from one scan of the schedule table.
+
+    The rows where the team plays a day game in either role are selected with one
+    filter that the source can apply itself, kept in memory (spilling to disk)
+    for the two writes, and split by role from there.
+    """
+    rows = schedule.schedule_columns(schedule_table)
+    selected = schedule.team_day_games(rows, team).persist(StorageLevel.MEMORY_AND_DISK)
+    return schedule.away_day_games(selected, team), schedule.home_day_games(selected, team), selected
+
+
 def day_games_to_keyed_store(
     schedule_table: DataFrame,
     team: str,
@@ -102,9 +117,12 @@ def day_games_to_keyed_store(
     row per key, so the default key, date plus home team plus game number, keeps
     both games of a doubleheader apart.
     """
-    rows = schedule.schedule_columns(schedule_table)
-    for frame, name in ((schedule.away_day_games(rows, team), away_table), (schedule.home_day_games(rows, team), home_table)):
-        tables.create_keyed_table(frame, name, key=key, clustering=clustering, provider=provider)
+    away, home, selected = _team_day_games(schedule_table, team)
+    try:
+        for frame, name in ((away, away_table), (home, home_table)):
+            tables.create_keyed_table(frame, name, key=key, clustering=clustering, provider=provider)
+    finally:
+        selected.unpersist()
 
 
 def team_seasons_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

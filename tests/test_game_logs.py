@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -208,3 +210,20 @@ def test_team_perspective_and_union(spark):
     assert rows == [("AAA", "2015", "away", 5.0, 3.0, 2), ("BBB", "2015", "home", 3.0, 5.0, 1)]
     union = sorted(tuple(r) for r in seasons.team_games_union(games).collect())
     assert union == [("AAA", "2015", 5.0, 3.0, 2), ("BBB", "2015", 3.0, 5.0, 1)]
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    pieces=st.lists(st.sampled_from(["", "", "7", "ab", '"x', ","]), min_size=0, max_size=12),
+    position=st.integers(0, 8),
+)
+def test_reaches_agrees_with_trimmed_split(spark, pieces, position):
+    from ballpark.functions import fields as fx
+
+    line = ",".join(pieces)
+    frame = lines_frame(spark, [line])
+    row = frame.select(
+        fx.reaches(fx.split_head("line", position + 1), position).alias("fast"),
+        (F.size(fx.split_line("line")) > position).alias("exact"),
+    ).first()
+    assert row.fast == row.exact, line
