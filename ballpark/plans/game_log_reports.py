@@ -414,6 +414,16 @@ HOME_RUN_STATS_BY_SEASON_SQL = f"""WITH {GAMES_CTE}
 GROUP BY season"""
 
 
+def home_run_stats_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics computed separately for each team, over its seasons."""
+    return _rounded(jobs.home_run_stats_by_team(_lines(spark, data_dir)))
+
+
+HOME_RUN_STATS_BY_TEAM_SQL = f"""WITH {GAMES_CTE}
+{_stats_select("team_seasons", extra="team, COUNT(*) AS team_seasons,")}
+GROUP BY team"""
+
+
 def home_run_win_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of winning percentage on home runs: slope and intercept."""
     return _rounded(jobs.home_run_win_trend(_lines(spark, data_dir)), TREND_DIGITS)

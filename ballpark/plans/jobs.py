@@ -161,6 +161,15 @@ def home_run_stats_by_season(lines: DataFrame, line_col: str = "line") -> DataFr
     return statistics.summary_by(team_seasons_from_lines(lines, line_col), "season")
 
 
+def home_run_stats_by_team(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The statistics computed separately for each team, over its seasons.
+
+    Answers, team by team, whether its seasons with more home runs are its
+    seasons with more wins; ``team_seasons`` is how many seasons each rests on.
+    """
+    return statistics.summary_by(team_seasons_from_lines(lines, line_col), "team")
+
+
 def home_run_win_trend(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Least-squares line of winning percentage on home runs over all team-seasons."""
     return statistics.trend(team_seasons_from_lines(lines, line_col))

@@ -100,5 +100,6 @@ def lines_frame(spark, lines: list[str], column: str = "line"):
     return spark.createDataFrame([(line,) for line in lines], f"{column} string")
 
 
+
 def golden_lines(spark, quoted=True, **kw):
     return lines_frame(spark, [game_line(*g, quoted=quoted, **kw) for g in GOLDEN_GAMES])

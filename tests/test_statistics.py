@@ -132,3 +132,29 @@ def test_repartitioning_changes_nothing(spark):
     many = statistics.summary(seasons.team_seasons(game_logs.parse_games(frame.repartition(7, F.rand(1))))).first()
     for a, b in zip(one, many, strict=True):
         assert a == pytest.approx(b)
+
+
+def test_no_game_lines_give_one_row_of_nulls(spark):
+    from ballpark.plans import jobs
+
+    empty = lines_frame(spark, [])
+    rows = jobs.home_run_stats(empty).collect()
+    assert len(rows) == 1 and all(v is None for v in rows[0])
+    assert jobs.home_run_stats_both_sides(empty).collect()[0].pearson is None
+
+
+def test_stats_by_team_over_its_seasons(spark):
+    from ballpark.plans import jobs
+
+    # Made-up games: team AAA hits more and wins more as seasons go by.
+    lines = lines_frame(
+        spark,
+        [
+            game_line("19990601", "AAA", "BBB", 1, 2, 0, 1),
+            game_line("20000601", "AAA", "BBB", 3, 2, 2, 1),
+            game_line("20010601", "BBB", "AAA", 0, 5, 1, 4),
+        ],
+    )
+    rows = {r.team: r for r in jobs.home_run_stats_by_team(lines).collect()}
+    assert rows["AAA"].team_seasons == 3 and rows["AAA"].pearson == pytest.approx(np.corrcoef([0, 2, 4], [0, 1, 1])[0, 1])
+    assert rows["BBB"].home_runs_mean == pytest.approx(1.0) and rows["BBB"].pearson is None
