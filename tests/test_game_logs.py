@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -227,3 +229,16 @@ def test_reaches_agrees_with_trimmed_split(spark, pieces, position):
         (F.size(fx.split_line("line")) > position).alias("exact"),
     ).first()
     assert row.fast == row.exact, line
+
+
+def test_statistics_from_text_files_equal_statistics_from_lines(spark, scratch):
+    from ballpark.sources import text
+
+    folder = f"{scratch}/gamelogs"
+    for i, chunk in enumerate((GOLDEN_GAMES[:4], GOLDEN_GAMES[4:])):
+        path = f"{folder}/part{i}"
+        os.makedirs(path)
+        with open(f"{path}/gl{i}.txt", "w") as handle:
+            handle.write("\n".join(game_line(*g, quoted=i == 0) for g in chunk) + "\n")
+    from_text = jobs.home_run_stats(text.read_text(spark, folder), line_col="value")
+    assert _rounded_row(from_text) == STATS_ALL
