@@ -29,15 +29,20 @@ def team_season_totals(lines: DataFrame, line_col: str = "value") -> DataFrame:
 
 
 def _publisher(totals_path: str | None, stats_path: str | None):
+    both = totals_path is not None and stats_path is not None
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Kept for the second write only when both outputs are published.
+        if both:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if totals_path is not None:
                 batch.write.mode("overwrite").parquet(totals_path)
             if stats_path is not None:
                 statistics.summary(batch).write.mode("overwrite").parquet(stats_path)
         finally:
-            batch.unpersist()
+            if both:
+                batch.unpersist()
 
     return publish
 
