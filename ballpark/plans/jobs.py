@@ -20,6 +20,23 @@ HOME_FOLDER = "homeGames"
 AWAY_TABLE = "away_day_games"
 HOME_TABLE = "home_day_games"
 
+# Rows per output file when a small selection of a large input is written out.
+ROWS_PER_FILE = 2_000_000
+
+
+def _materialize(selection: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a selection with the input's full parallelism and size its output.
+
+    Counting fills the cache in one pass over the input. The selection is then
+    written from the cache in about one file per ``ROWS_PER_FILE`` rows: a team's
+    games are a small part of every input split, and writing them with the
+    input's partitioning would leave one small file per split.
+    """
+    selection = selection.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = selection.count()
+    files = max(1, -(-rows // ROWS_PER_FILE))
+    return selection, files
+
 
 def read_day_game_folders(spark, output_dir: str) -> DataFrame:
     """The away and home day-game folders under ``output_dir`` as ``role`` and ``line``."""
@@ -39,13 +56,14 @@ def day_games_to_text(lines: DataFrame, output_dir: str, team: str, line_col: st
     folders read back as ``role`` and ``line``.
     """
     spark = lines.sparkSession
-    games = schedule.day_game_lines(lines, team, line_col).persist(StorageLevel.MEMORY_AND_DISK)
+    text.check_new_folders(spark, [f"{output_dir}/{AWAY_FOLDER}", f"{output_dir}/{HOME_FOLDER}"])
+    games, files = _materialize(schedule.day_game_lines(lines, team, line_col))
     try:
         text.write_text_folders(
             spark,
             [
-                (games.where(F.col("role") == "away").select("line"), f"{output_dir}/{AWAY_FOLDER}"),
-                (games.where(F.col("role") == "home").select("line"), f"{output_dir}/{HOME_FOLDER}"),
+                (games.where(F.col("role") == "away").select("line").coalesce(files), f"{output_dir}/{AWAY_FOLDER}"),
+                (games.where(F.col("role") == "home").select("line").coalesce(files), f"{output_dir}/{HOME_FOLDER}"),
             ],
         )
     finally:
@@ -76,6 +94,7 @@ def day_games_to_tables(
     back with a ``role`` column.
     """
     spark = schedule_table.sparkSession
+    tables.check_new_tables(spark, [away_table, home_table])
     away, home, selected = _team_day_games(schedule_table, team)
     try:
         tables.create_tables(
@@ -94,11 +113,13 @@ def _team_day_games(schedule_table: DataFrame, team: str) -> tuple[DataFrame, Da
 
     The rows where the team plays a day game in either role are selected with one
     filter that the source can apply itself, kept in memory (spilling to disk)
-    for the two writes, and split by role from there.
+    for the two writes, and split by role from there into files sized by count.
     """
     rows = schedule.schedule_columns(schedule_table)
-    selected = schedule.team_day_games(rows, team).persist(StorageLevel.MEMORY_AND_DISK)
-    return schedule.away_day_games(selected, team), schedule.home_day_games(selected, team), selected
+    selected, files = _materialize(schedule.team_day_games(rows, team))
+    away = schedule.away_day_games(selected, team).coalesce(files)
+    home = schedule.home_day_games(selected, team).coalesce(files)
+    return away, home, selected
 
 
 def day_games_to_keyed_store(

@@ -69,15 +69,19 @@ def create_table(
     writer.saveAsTable(table)
 
 
+def check_new_tables(spark: SparkSession, names: Sequence[str]) -> None:
+    """Fail if any of the tables already exists."""
+    for name in names:
+        if spark.catalog.tableExists(name):
+            raise FileExistsError(f"table already exists: {name}")
+
+
 def create_tables(parts: list[tuple[DataFrame, str]], format: str = "parquet", paths: Sequence[str | None] | None = None,
                   columns: Sequence[str] | None = None) -> None:
     """Create several new tables in order, checking first that none exists."""
     if not parts:
         return
-    spark = parts[0][0].sparkSession
-    for _, name in parts:
-        if spark.catalog.tableExists(name):
-            raise FileExistsError(f"table already exists: {name}")
+    check_new_tables(parts[0][0].sparkSession, [name for _, name in parts])
     paths = list(paths) if paths is not None else [None] * len(parts)
     for (frame, name), path in zip(parts, paths, strict=True):
         create_table(frame, name, format=format, path=path, columns=columns)

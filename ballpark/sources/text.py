@@ -34,15 +34,20 @@ def write_text(lines: DataFrame, path: str, column: str | None = None) -> None:
     lines.select(column).write.mode("errorifexists").text(path)
 
 
+def check_new_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Fail if any of the folders already exists."""
+    for path in folders:
+        if path_exists(spark, path):
+            raise FileExistsError(f"output folder already exists: {path}")
+
+
 def write_text_folders(spark: SparkSession, parts: list[tuple[DataFrame, str]]) -> None:
     """Write several text folders in order, checking first that none exists.
 
     Checking all targets before the first write means a clash leaves no folder
     half-done behind.
     """
-    for _, path in parts:
-        if path_exists(spark, path):
-            raise FileExistsError(f"output folder already exists: {path}")
+    check_new_folders(spark, [path for _, path in parts])
     for frame, path in parts:
         write_text(frame, path)
 

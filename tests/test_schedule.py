@@ -192,3 +192,13 @@ def test_keyed_table_is_created_once(spark):
     assert spark.table(name).count() == 3
     with pytest.raises(PySparkException):
         tables.create_keyed_table(source.limit(3), name, key=["game_number"], provider="parquet")
+
+
+def test_small_selection_of_a_split_input_is_written_compactly(spark, scratch):
+    lines = lines_frame(spark, SCHEDULE_TEXT * 20).repartition(8)
+    out = f"{scratch}/out"
+    jobs.day_games_to_text(lines, out, "AAA")
+    for folder in ("awayGames", "homeGames"):
+        parts = [n for n in os.listdir(f"{out}/{folder}") if n.startswith("part-")]
+        assert len(parts) == 1
+    assert len(_read_folder(f"{out}/homeGames")) == 3 * 20
