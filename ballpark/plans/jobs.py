@@ -146,6 +146,17 @@ def day_games_to_keyed_store(
         selected.unpersist()
 
 
+def write_games(lines: DataFrame, path: str, line_col: str = "line", keep: tuple[str, ...] = ()) -> None:
+    """Parse game-log lines once and store the typed games as Parquet at a new path.
+
+    The typed games are seven short columns instead of a long text line, so the
+    team-season and statistics operators can be run over them again and again
+    without re-reading and re-parsing the text. Fails on a malformed line, or if
+    the path exists.
+    """
+    game_logs.parse_games(lines, line_col, keep).write.mode("errorifexists").parquet(path)
+
+
 def team_seasons_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Team-season totals over both roles from raw game-log lines."""
     return seasons.team_seasons(game_logs.parse_games(lines, line_col))

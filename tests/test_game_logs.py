@@ -242,3 +242,13 @@ def test_statistics_from_text_files_equal_statistics_from_lines(spark, scratch):
             handle.write("\n".join(game_line(*g, quoted=i == 0) for g in chunk) + "\n")
     from_text = jobs.home_run_stats(text.read_text(spark, folder), line_col="value")
     assert _rounded_row(from_text) == STATS_ALL
+
+
+def test_games_parsed_once_give_the_same_statistics(spark, scratch):
+    from ballpark.operators import statistics
+
+    jobs.write_games(golden_lines(spark), f"{scratch}/games")
+    games = spark.read.parquet(f"{scratch}/games")
+    assert _rounded_row(statistics.summary(seasons.team_seasons(games))) == STATS_ALL
+    with pytest.raises(PySparkException):
+        jobs.write_games(golden_lines(spark), f"{scratch}/games")
