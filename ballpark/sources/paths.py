@@ -5,17 +5,25 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """True when ``path`` exists on its file system (local, HDFS, object store).
+
+    Asks the file source to resolve the path without reading any row; a missing
+    path is reported as ``PATH_NOT_FOUND`` and any other failure is raised.
+    """
+    try:
+        spark.read.format("text").load(path).limit(0).collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def shared_dir(spark: SparkSession) -> str:
