@@ -202,3 +202,19 @@ def test_small_selection_of_a_split_input_is_written_compactly(spark, scratch):
         parts = [n for n in os.listdir(f"{out}/{folder}") if n.startswith("part-")]
         assert len(parts) == 1
     assert len(_read_folder(f"{out}/homeGames")) == 3 * 20
+
+
+def test_team_listed_on_both_sides_gets_a_row_per_role(spark):
+    # Made-up line where the same code is visitor and host.
+    lines = lines_frame(spark, ["20150406,0,Mon,AAA,AL,1,AAA,AL,1,d,,"])
+    rows = sorted((r.role, r.line) for r in schedule.day_game_lines(lines, "AAA").collect())
+    assert rows == [("away", "20150406,0,Mon,AAA,AL,1,AAA,AL,1,d"), ("home", "20150406,0,Mon,AAA,AL,1,AAA,AL,1,d")]
+
+
+def test_day_games_to_keyed_store_through_a_catalog(spark):
+    source = _schedule_table(spark)
+    away, home = "spark_catalog.default.fixture_store_away", "spark_catalog.default.fixture_store_home"
+    jobs.day_games_to_keyed_store(source, "AAA", away, home, key=("game_number",), provider="parquet")
+    assert spark.table(away).count() == 2
+    assert spark.table(home).count() == 3
+    assert set(spark.table(home).columns) == set(schemas.SCHEDULE_STORE_COLUMNS)
