@@ -7,16 +7,22 @@ runs, games and wins as state in the query's checkpoint. The state holds one row
 per team-season, so it grows with the number of teams and seasons, not with the
 number of games, and no watermark is needed to bound it.
 
-After each batch the complete totals table is written over the previous one, and
-the statistics row is computed from it and published the same way. Both writes
-depend only on the state after the batch, so a batch that is run again after a
-failure writes the same result: a restart neither loses nor double counts games.
+After each batch the complete totals table, and the statistics row computed from
+it, are published as a new version: a folder ``batch_id=<n>/run=<id>`` under the
+output path, written once and never overwritten, so nothing a reader or another
+job put there is removed. :func:`read_latest` returns the newest version. Each
+version depends only on the state after its batch, so a batch that is run again
+after a failure publishes the same rows: a restart neither loses nor double
+counts games. Older versions stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import game_logs, seasons, statistics
@@ -28,6 +34,19 @@ def team_season_totals(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return seasons.team_seasons(game_logs.parse_games(lines, line_col))
 
 
+def _write_version(frame: DataFrame, root: str, batch_id: int) -> None:
+    frame.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/run=r{uuid.uuid4().hex}")
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version published under ``root`` by a stream of this module."""
+    versions = spark.read.parquet(root).select("batch_id", "run").distinct()
+    newest = versions.orderBy(F.desc("batch_id"), F.asc("run")).first()
+    if newest is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return spark.read.parquet(f"{root}/batch_id={newest['batch_id']}/run={newest['run']}")
+
+
 def _publisher(totals_path: str | None, stats_path: str | None):
     both = totals_path is not None and stats_path is not None
 
@@ -37,9 +56,9 @@ def _publisher(totals_path: str | None, stats_path: str | None):
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if totals_path is not None:
-                batch.write.mode("overwrite").parquet(totals_path)
+                _write_version(batch, totals_path, batch_id)
             if stats_path is not None:
-                statistics.summary(batch).write.mode("overwrite").parquet(stats_path)
+                _write_version(statistics.summary(batch), stats_path, batch_id)
         finally:
             if both:
                 batch.unpersist()
@@ -62,7 +81,8 @@ def start_team_seasons_stream(
 
     ``totals_path`` receives the team-season table (team, season, home_runs,
     games, wins, winning_percentage) and ``stats_path`` the one-row statistics
-    table, both as Parquet, replaced after every batch.
+    table, both as Parquet, a new version after every batch (see
+    :func:`read_latest`).
     """
     if totals_path is None and stats_path is None:
         raise ValueError("give totals_path, stats_path or both")

@@ -122,6 +122,7 @@ def test_team_codes_keep_their_case(spark):
     assert (row.visiting_team, row.home_team) == ("wlk", "WLK")
 
 
+# Deliberately malformed game-log lines, made up for the test.
 @pytest.mark.parametrize(
     "line",
     [
@@ -143,6 +144,7 @@ def test_malformed_line_fails_the_job(spark, line):
 
 
 def test_failure_does_not_depend_on_the_columns_read(spark):
+    # A deliberately broken line, made up for the test.
     bad = game_line("20150401", "AAA", "BBB", 1, 2, 0, "x")
     games = game_logs.parse_games(lines_frame(spark, [bad]))
     with pytest.raises(PySparkException, match="bad_number"):
@@ -152,6 +154,7 @@ def test_failure_does_not_depend_on_the_columns_read(spark):
 
 
 def test_line_check_names_the_first_broken_rule(spark):
+    # One good and four deliberately broken lines, made up for the test.
     lines = lines_frame(
         spark,
         [

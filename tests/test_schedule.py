@@ -77,6 +77,7 @@ def test_team_without_games_gets_empty_folders(spark, scratch):
 
 
 def test_short_schedule_line_fails(spark, scratch):
+    # The last line is deliberately cut short, made up for the test.
     lines = lines_frame(spark, [*SCHEDULE_TEXT, "20150406,0,Mon,AAA,AL,1,BBB,NL,1"])
     with pytest.raises(PySparkException, match="fewer than 10 fields"):
         schedule.day_game_lines(lines, "AAA").collect()

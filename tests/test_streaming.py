@@ -62,7 +62,7 @@ def test_team_seasons_stream_resumes_without_double_counting(spark, scratch):
     totals, stats = f"{scratch}/totals", f"{scratch}/stats"
     _drop(inbox, GAME_FILES[:2])
     team_seasons.run_team_seasons_stream(spark, inbox, checkpoint, totals, stats, max_files_per_trigger=1)
-    assert spark.read.parquet(totals).count() == 4
+    assert team_seasons.read_latest(spark, totals).count() == 4
 
     _drop(inbox, GAME_FILES[2:])
     team_seasons.run_team_seasons_stream(spark, inbox, checkpoint, totals, stats, max_files_per_trigger=1)
@@ -70,16 +70,24 @@ def test_team_seasons_stream_resumes_without_double_counting(spark, scratch):
 
     everything = lines_frame(spark, _all_lines(GAME_FILES))
     expected = seasons.team_seasons(game_logs.parse_games(everything))
-    assert sorted(spark.read.parquet(totals).collect()) == sorted(expected.collect())
+    assert sorted(team_seasons.read_latest(spark, totals).collect()) == sorted(expected.collect())
 
-    published = spark.read.parquet(stats).first()
+    published = team_seasons.read_latest(spark, stats).first()
     direct = jobs.home_run_stats(everything).first()
     for a, b in zip(published, direct, strict=True):
         assert a == pytest.approx(b)
 
 
 def test_stream_stops_on_a_malformed_line(spark, scratch):
+    # A deliberately broken game-log file, made up for the test.
     inbox = f"{scratch}/inbox"
     _drop(inbox, [("bad.txt", 1, [game_line("20140401", "AAA", "BBB", "x", 3, 2, 1)])])
     with pytest.raises(Exception, match="bad_number"):
         team_seasons.run_team_seasons_stream(spark, inbox, f"{scratch}/checkpoint", f"{scratch}/totals")
+
+
+def test_read_latest_takes_the_newest_batch(spark, scratch):
+    root = f"{scratch}/published"
+    for batch_id, value in ((1, "old"), (10, "new"), (2, "older")):
+        team_seasons._write_version(spark.createDataFrame([(value,)], "v string"), root, batch_id)
+    assert [r.v for r in team_seasons.read_latest(spark, root).collect()] == ["new"]
