@@ -33,7 +33,8 @@ def _games(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return game_logs.parse_games(_lines(spark, data_dir), keep=keep)
 
 
-def _rounded(frame: DataFrame, digits: int = STAT_DIGITS) -> DataFrame:
+def round_doubles(frame: DataFrame, digits: int = STAT_DIGITS) -> DataFrame:
+    """Every double column rounded to ``digits`` decimal places, for display."""
     return frame.select(
         *[F.round(c, digits).alias(c) if t == "double" else F.col(c) for c, t in frame.dtypes]
     )
@@ -332,7 +333,7 @@ def _team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r of team-season home runs and winning percentage."""
-    return _rounded(statistics.correlation(_team_seasons(spark, data_dir)))
+    return round_doubles(statistics.correlation(_team_seasons(spark, data_dir)))
 
 
 PEARSON_CORRELATION_SQL = f"""WITH {GAMES_CTE}
@@ -344,7 +345,7 @@ FROM team_seasons"""
 
 def measure_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean team-season home runs and mean winning percentage."""
-    return _rounded(statistics.means(_team_seasons(spark, data_dir)))
+    return round_doubles(statistics.means(_team_seasons(spark, data_dir)))
 
 
 MEASURE_MEAN_SQL = f"""WITH {GAMES_CTE}
@@ -355,7 +356,7 @@ FROM team_seasons"""
 
 def measure_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population standard deviation of team-season home runs and winning percentage."""
-    return _rounded(statistics.stddevs(_team_seasons(spark, data_dir)))
+    return round_doubles(statistics.stddevs(_team_seasons(spark, data_dir)))
 
 
 MEASURE_STDDEV_SQL = f"""WITH {GAMES_CTE}
@@ -366,7 +367,7 @@ FROM team_seasons"""
 
 def measure_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population variance of team-season home runs and winning percentage."""
-    return _rounded(statistics.variances(_team_seasons(spark, data_dir)))
+    return round_doubles(statistics.variances(_team_seasons(spark, data_dir)))
 
 
 MEASURE_VARIANCE_SQL = f"""WITH {GAMES_CTE}
@@ -377,7 +378,7 @@ FROM team_seasons"""
 
 def home_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home runs against winning percentage over all team-seasons: r, means, spreads."""
-    return _rounded(jobs.home_run_stats(_lines(spark, data_dir)))
+    return round_doubles(jobs.home_run_stats(_lines(spark, data_dir)))
 
 
 HOME_RUN_STATS_SQL = f"""WITH {GAMES_CTE}
@@ -386,7 +387,7 @@ HOME_RUN_STATS_SQL = f"""WITH {GAMES_CTE}
 
 def home_run_stats_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics over team-seasons with both away and home games."""
-    return _rounded(jobs.home_run_stats_both_sides(_lines(spark, data_dir)))
+    return round_doubles(jobs.home_run_stats_both_sides(_lines(spark, data_dir)))
 
 
 HOME_RUN_STATS_BOTH_SIDES_SQL = f"""WITH {GAMES_CTE}
@@ -395,7 +396,7 @@ HOME_RUN_STATS_BOTH_SIDES_SQL = f"""WITH {GAMES_CTE}
 
 def home_run_stats_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both statistics variants side by side: ``all`` and ``both_sides``."""
-    return _rounded(jobs.home_run_stats_variants(_lines(spark, data_dir)))
+    return round_doubles(jobs.home_run_stats_variants(_lines(spark, data_dir)))
 
 
 HOME_RUN_STATS_VARIANTS_SQL = f"""WITH {GAMES_CTE}
@@ -406,7 +407,7 @@ UNION ALL
 
 def home_run_stats_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics computed separately for each season."""
-    return _rounded(jobs.home_run_stats_by_season(_lines(spark, data_dir)))
+    return round_doubles(jobs.home_run_stats_by_season(_lines(spark, data_dir)))
 
 
 HOME_RUN_STATS_BY_SEASON_SQL = f"""WITH {GAMES_CTE}
@@ -416,7 +417,7 @@ GROUP BY season"""
 
 def home_run_stats_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics computed separately for each team, over its seasons."""
-    return _rounded(jobs.home_run_stats_by_team(_lines(spark, data_dir)))
+    return round_doubles(jobs.home_run_stats_by_team(_lines(spark, data_dir)))
 
 
 HOME_RUN_STATS_BY_TEAM_SQL = f"""WITH {GAMES_CTE}
@@ -426,7 +427,7 @@ GROUP BY team"""
 
 def home_run_win_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of winning percentage on home runs: slope and intercept."""
-    return _rounded(jobs.home_run_win_trend(_lines(spark, data_dir)), TREND_DIGITS)
+    return round_doubles(jobs.home_run_win_trend(_lines(spark, data_dir)), TREND_DIGITS)
 
 
 HOME_RUN_WIN_TREND_SQL = f"""WITH {GAMES_CTE}
