@@ -165,21 +165,7 @@ def describe_schedule(columns: dict[str, ColumnOrName] | None = None) -> Column:
     Each label is followed by its value, all separated by single spaces; a null
     value renders as ``null`` and an empty value as nothing.
     """
-    # Labels of the schedule description, in display order, each with its column.
-    labels = [
-        ("game date", "game_date"),
-        ("game number", "game_number"),
-        ("days of week", "day_of_week"),
-        ("visiting team", "visiting_team"),
-        ("visiting league", "visiting_league"),
-        ("visitor game", "visitor_game_num"),
-        ("home team", "home_team"),
-        ("home league", "home_league"),
-        ("home game num", "home_game_num"),
-        ("time of day", "time_of_day"),
-        ("postponed", "postponed"),
-        ("makeup date", "makeup_date"),
-    ]
+    labels = schemas.SCHEDULE_DESCRIPTION_LABELS
     columns = columns or {}
     template = " ".join(f"{label} %s" for label, _ in labels)
     values = [_col(columns.get(name, name)) for _, name in labels]

@@ -163,16 +163,7 @@ def describe_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe_sql() -> str:
-    parts = []
-    labels = [
-        ("game date", "game_date"), ("game number", "game_number"), ("days of week", "day_of_week"),
-        ("visiting team", "visiting_team"), ("visiting league", "visiting_league"),
-        ("visitor game", "visitor_game_num"), ("home team", "home_team"), ("home league", "home_league"),
-        ("home game num", "home_game_num"), ("time of day", "time_of_day"), ("postponed", "postponed"),
-        ("makeup date", "makeup_date"),
-    ]
-    for label, column in labels:
-        parts.append(f"'{label} ' || coalesce({column}, 'null')")
+    parts = [f"'{label} ' || coalesce({column}, 'null')" for label, column in schemas.SCHEDULE_DESCRIPTION_LABELS]
     return " || ' ' || ".join(parts)
 
 

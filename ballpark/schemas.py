@@ -60,6 +60,23 @@ SCHEDULE_STORE_COLUMNS = [
     "visitor_game_num",
 ]
 
+# Labels of the schedule description, each with the column whose value follows it,
+# in display order.
+SCHEDULE_DESCRIPTION_LABELS = [
+    ("game date", "game_date"),
+    ("game number", "game_number"),
+    ("days of week", "day_of_week"),
+    ("visiting team", "visiting_team"),
+    ("visiting league", "visiting_league"),
+    ("visitor game", "visitor_game_num"),
+    ("home team", "home_team"),
+    ("home league", "home_league"),
+    ("home game num", "home_game_num"),
+    ("time of day", "time_of_day"),
+    ("postponed", "postponed"),
+    ("makeup date", "makeup_date"),
+]
+
 SCHEDULE_VISITING_TEAM = SCHEDULE_TEXT_COLUMNS.index("visiting_team")
 SCHEDULE_HOME_TEAM = SCHEDULE_TEXT_COLUMNS.index("home_team")
 SCHEDULE_TIME_OF_DAY = SCHEDULE_TEXT_COLUMNS.index("time_of_day")

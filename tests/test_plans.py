@@ -39,3 +39,17 @@ def test_text_split_reads_only_the_line(spark, sf_small):
     plan = _plan(schedule.day_game_lines(lines, "WLK"))
     assert "ReadSchema: struct<line:string>" in plan
     assert "Exchange" not in plan
+
+
+def test_team_day_games_filter_reaches_the_parquet_scan(spark, sf_small):
+    table = load_table(spark, sf_small, "game_schedule")
+    plan = _plan(schedule.team_day_games(table, "WLK"))
+    pushed = plan.split("PushedFilters: [", 1)[1]
+    assert pushed.startswith("IsNotNull(time_of_day), EqualTo(time_of_day,d), Or(EqualTo(visiting_team,WLK)")
+
+
+def test_home_day_game_filter_reaches_the_parquet_scan(spark, sf_small):
+    table = load_table(spark, sf_small, "game_schedule")
+    plan = _plan(schedule.home_day_games(table, "WLK"))
+    pushed = plan.split("PushedFilters: [", 1)[1]
+    assert pushed.startswith("IsNotNull(home_team), IsNotNull(time_of_day), EqualTo(home_team,WLK)")
