@@ -82,5 +82,11 @@ def run_day_games_stream(spark: SparkSession, input_dir: str, output_dir: str, c
     queries = start_day_games_stream(
         spark, input_dir, output_dir, checkpoint_dir, team, max_files_per_trigger, available_now=True
     )
-    for query in queries:
-        query.awaitTermination()
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        # If one query failed, stop the other so a restart finds neither running.
+        for query in queries:
+            if query.isActive:
+                query.stop()

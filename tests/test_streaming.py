@@ -91,3 +91,40 @@ def test_read_latest_takes_the_newest_batch(spark, scratch):
     for batch_id, value in ((1, "old"), (10, "new"), (2, "older")):
         team_seasons._write_version(spark.createDataFrame([(value,)], "v string"), root, batch_id)
     assert [r.v for r in team_seasons.read_latest(spark, root).collect()] == ["new"]
+
+
+def test_team_seasons_stream_recovers_from_a_failed_batch(spark, scratch):
+    inbox, checkpoint, totals = f"{scratch}/inbox", f"{scratch}/checkpoint", f"{scratch}/totals"
+    good = GAME_FILES[0]
+    # A deliberately broken file, made up for the test; it is repaired below.
+    broken = ("gl_fix.txt", 2, [game_line("20140403", "AAA", "CCC", "x", 1, 0, 1)])
+    _drop(inbox, [good, broken])
+    with pytest.raises(Exception, match="bad_number"):
+        team_seasons.run_team_seasons_stream(spark, inbox, checkpoint, totals, max_files_per_trigger=1)
+
+    repaired = ("gl_fix.txt", 2, [game_line("20140403", "AAA", "CCC", 1, 1, 0, 1)])
+    _drop(inbox, [repaired])
+    team_seasons.run_team_seasons_stream(spark, inbox, checkpoint, totals, max_files_per_trigger=1)
+
+    expected = seasons.team_seasons(game_logs.parse_games(lines_frame(spark, _all_lines([good, repaired]))))
+    assert sorted(team_seasons.read_latest(spark, totals).collect()) == sorted(expected.collect())
+
+
+def test_day_games_stream_recovers_from_a_failed_batch(spark, scratch):
+    inbox, out, checkpoint = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/checkpoint"
+    good = SCHEDULE_FILES[0]
+    # A deliberately cut-short schedule line, made up for the test; repaired below.
+    broken = ("sched_fix.txt", 2, ["20150410,0,Fri,CCC,AL,3,AAA,AL,3"])
+    _drop(inbox, [good, broken])
+    with pytest.raises(Exception, match="fewer than 10 fields"):
+        day_games.run_day_games_stream(spark, inbox, out, checkpoint, "AAA", max_files_per_trigger=1)
+
+    repaired = ("sched_fix.txt", 2, ["20150410,0,Fri,CCC,AL,3,AAA,AL,3,d,Rain,20150411"])
+    _drop(inbox, [repaired])
+    day_games.run_day_games_stream(spark, inbox, out, checkpoint, "AAA", max_files_per_trigger=1)
+
+    streamed = sorted((r.role, r.line) for r in jobs.read_day_game_folders(spark, out).collect())
+    assert streamed == [
+        ("away", "20150406,0,Mon,AAA,AL,1,BBB,NL,1,d"),
+        ("home", "20150410,0,Fri,CCC,AL,3,AAA,AL,3,d,Rain,20150411"),
+    ]
