@@ -12,35 +12,13 @@ losing or repeating lines, and readers of the folders only see committed files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import schedule
 from ballpark.plans.jobs import AWAY_FOLDER, HOME_FOLDER
-
-TEXT_SCHEMA = "value string"
-
-
-def read_text_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the text files arriving under ``input_dir``, oldest file first.
-
-    Files in nested folders are read too; ``max_files_per_trigger`` bounds how
-    many new files one batch takes.
-    """
-    reader = spark.readStream.schema(TEXT_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(input_dir)
-
-
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time is not None:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
+from ballpark.streaming.files import apply_trigger, read_text_stream
 
 def start_day_games_stream(
     spark: SparkSession,
@@ -72,7 +50,7 @@ def start_day_games_stream(
             .option("checkpointLocation", f"{checkpoint_dir}/{folder}")
             .queryName(f"day_games_{role}_{team}")
         )
-        started.append(_trigger(writer, available_now, processing_time).start())
+        started.append(apply_trigger(writer, available_now, processing_time).start())
     return started
 
 

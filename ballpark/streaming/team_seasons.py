@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import game_logs, seasons, statistics
-from ballpark.streaming.day_games import _trigger, read_text_stream
+from ballpark.streaming.files import apply_trigger, read_text_stream
 
 
 def team_season_totals(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -94,7 +94,7 @@ def start_team_seasons_stream(
     )
     if query_name is not None:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def run_team_seasons_stream(spark: SparkSession, input_dir: str, checkpoint_dir: str, totals_path: str | None = None,
