@@ -20,6 +20,7 @@ from ballpark.operators import schedule
 from ballpark.plans.jobs import AWAY_FOLDER, HOME_FOLDER
 from ballpark.streaming.files import apply_trigger, read_text_stream
 
+
 def start_day_games_stream(
     spark: SparkSession,
     input_dir: str,
