@@ -113,6 +113,7 @@ FROM {source}"""
 
 # --- Line-level reports -----------------------------------------------------------
 
+
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game-log line and field: position and the field's text."""
     frame = game_logs.split_fields(_lines(spark, data_dir), keep=TRACE)
@@ -200,6 +201,7 @@ SELECT source_file, line_number, problem IS NULL AS ok, problem FROM checked"""
 
 # --- Team views of games ------------------------------------------------------------
 
+
 def team_perspective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per game, one per team: own score, opponent's score, own home runs."""
     return seasons.team_perspective(_games(spark, data_dir))
@@ -238,6 +240,7 @@ SELECT team, season, team || ',' || season AS key_join, team || season AS key_un
 
 # --- Team-season totals --------------------------------------------------------------
 
+
 def away_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, wins and home runs of each team-season as the visiting team."""
     return seasons.side_totals(_games(spark, data_dir), seasons.AWAY)
@@ -327,6 +330,7 @@ SELECT team, season, winning_percentage FROM team_seasons"""
 
 # --- Statistics --------------------------------------------------------------------------
 
+
 def _team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.team_seasons(_games(spark, data_dir))
 

@@ -45,6 +45,7 @@ split_lines AS (
 
 # --- Schedule text ---------------------------------------------------------------------
 
+
 def parse_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve named schedule columns of every schedule line."""
     return schedule.parse_schedule_lines(_schedule_lines(spark, data_dir), keep=TRACE)
@@ -110,6 +111,7 @@ TEXT_SINK_SQL = "SELECT line AS value FROM schedule_lines"
 
 # --- Schedule table ----------------------------------------------------------------------
 
+
 def schedule_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule table's twelve columns, selected by name."""
     folder = data_dir.rstrip("/")
