@@ -3,6 +3,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, assume, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from ballpark import schemas
@@ -219,3 +221,44 @@ def test_day_games_to_keyed_store_through_a_catalog(spark):
     assert spark.table(away).count() == 2
     assert spark.table(home).count() == 3
     assert set(spark.table(home).columns) == set(schemas.SCHEDULE_STORE_COLUMNS)
+
+
+def _java_split(line: str) -> list[str]:
+    """Split at every comma and drop trailing empty fields; an all-comma line keeps one."""
+    fields = line.split(",")
+    while len(fields) > 1 and fields[-1] == "":
+        fields.pop()
+    return fields
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["AAA", "aaa", '"AAA"', "BBB", "AAA ", ""]),
+            st.sampled_from(["AAA", "BBB", '"AAA"', "ccc"]),
+            st.sampled_from(["d", "D", "n", '"d"', "d ", ""]),
+            st.sampled_from(["", "Rain", '"Rain, heavy"', "x,"]),
+            st.sampled_from(["", "20150411", ","]),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_day_game_split_matches_a_plain_split(spark, rows):
+    # Made-up schedule lines mixing the dirty forms the split must treat exactly.
+    lines = [f"20150406,0,Mon,{v},AL,1,{h},NL,1,{t},{p},{m}" for v, h, t, p, m in rows]
+    # Lines that lose their time of day as a trailing empty field fail the job;
+    # that is tested on its own above.
+    lines = [line for line in lines if len(_java_split(line)) >= 10]
+    assume(lines)
+    frame = lines_frame(spark, lines)
+    expected = []
+    for line in lines:
+        f = _java_split(line)
+        if f[9] == "d":
+            expected += [(f[3], "away", ",".join(f)), (f[6], "home", ",".join(f))]
+    everyone = sorted(tuple(r) for r in schedule.day_game_lines_all_teams(frame).collect())
+    assert everyone == sorted(expected)
+    mine = sorted((r.role, r.line) for r in schedule.day_game_lines(frame, "AAA").collect())
+    assert mine == sorted((role, line) for team, role, line in expected if team == "AAA")

@@ -128,3 +128,20 @@ def test_day_games_stream_recovers_from_a_failed_batch(spark, scratch):
         ("away", "20150406,0,Mon,AAA,AL,1,BBB,NL,1,d"),
         ("home", "20150410,0,Fri,CCC,AL,3,AAA,AL,3,d,Rain,20150411"),
     ]
+
+
+def test_running_day_games_stream_picks_up_new_files(spark, scratch):
+    inbox, out, checkpoint = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/checkpoint"
+    _drop(inbox, SCHEDULE_FILES[:1])
+    queries = day_games.start_day_games_stream(spark, inbox, out, checkpoint, "AAA", processing_time="200 milliseconds")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert jobs.read_day_game_folders(spark, out).count() == 1
+        _drop(inbox, SCHEDULE_FILES[1:2])
+        for query in queries:
+            query.processAllAvailable()
+        assert jobs.read_day_game_folders(spark, out).count() == 3
+    finally:
+        for query in queries:
+            query.stop()
