@@ -255,3 +255,17 @@ def test_games_parsed_once_give_the_same_statistics(spark, scratch):
     assert _rounded_row(statistics.summary(seasons.team_seasons(games))) == STATS_ALL
     with pytest.raises(PySparkException):
         jobs.write_games(golden_lines(spark), f"{scratch}/games")
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.lists(st.sampled_from(["", "a", '"b', 'c"', " ", "12"]), max_size=8).map(",".join), min_size=1, max_size=6))
+def test_split_fields_matches_a_plain_split(spark, lines):
+    expected = []
+    for i, line in enumerate(lines):
+        fields = line.split(",")
+        while len(fields) > 1 and fields[-1] == "":
+            fields.pop()
+        expected += [(i, p, f) for p, f in enumerate(fields)]
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_number long, line string")
+    got = [(r.line_number, r.position, r.field) for r in game_logs.split_fields(frame, keep=["line_number"]).collect()]
+    assert sorted(got) == sorted(expected)

@@ -262,3 +262,28 @@ def test_day_game_split_matches_a_plain_split(spark, rows):
     assert everyone == sorted(expected)
     mine = sorted((r.role, r.line) for r in schedule.day_game_lines(frame, "AAA").collect())
     assert mine == sorted((role, line) for team, role, line in expected if team == "AAA")
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["AAA", "aaa", "BBB", None, ""]),
+            st.sampled_from(["AAA", "BBB", "CCC", None]),
+            st.sampled_from(["d", "D", "n", "d ", None]),
+        ),
+        max_size=30,
+    )
+)
+def test_day_game_counts_match_counting_by_hand(spark, rows):
+    frame = spark.createDataFrame(rows, "visiting_team string, home_team string, time_of_day string")
+    expected: dict[str, list[int]] = {}
+    for visitor, host, time in rows:
+        if time != "d":
+            continue
+        if visitor is not None:
+            expected.setdefault(visitor, [0, 0])[0] += 1
+        if host is not None:
+            expected.setdefault(host, [0, 0])[1] += 1
+    got = {r.team: [r.away_day_games, r.home_day_games] for r in schedule.day_game_counts(frame).collect()}
+    assert got == expected
