@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from ballpark import schemas
 from ballpark.sources import paths, tables, text
 from tests.conftest import lines_frame
 
@@ -61,3 +62,14 @@ def test_read_schedule_table_selects_by_name(spark, scratch):
     assert back.columns[:3] == ["game_date", "visiting_team", "home_team"]
     rows = back.collect()
     assert len(rows) == 2 and rows[0].postponed is None and rows[0].makeup_date == ""
+
+
+def test_read_schedule_table_by_catalog_name(spark, scratch):
+    columns = ["game_id"] + list(reversed(schemas.SCHEDULE_STORE_COLUMNS))
+    row = tuple("1" if c == "game_id" else c for c in columns)
+    spark.createDataFrame([row], ", ".join(f"{c} string" for c in columns)).write.option(
+        "path", f"{scratch}/named"
+    ).saveAsTable("fixture_named_schedule")
+    back = tables.read_schedule_table(spark, table="fixture_named_schedule")
+    assert back.columns == schemas.SCHEDULE_STORE_COLUMNS
+    assert back.first().home_team == "home_team"
