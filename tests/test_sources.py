@@ -73,3 +73,50 @@ def test_read_schedule_table_by_catalog_name(spark, scratch):
     back = tables.read_schedule_table(spark, table="fixture_named_schedule")
     assert back.columns == schemas.SCHEDULE_STORE_COLUMNS
     assert back.first().home_team == "home_team"
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master, checkpoint=None):
+        self.master = master
+        self.checkpoint = checkpoint
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, folder):
+        self.checkpoint = folder
+
+
+class _Session:
+    """Stands in for a session with or without a checkpoint folder set."""
+
+    def __init__(self, master, conf=None, checkpoint=None):
+        self.conf = _Conf(conf or {})
+        self.sparkContext = _Context(master, checkpoint)
+
+
+def test_shared_dir_prefers_the_session_setting():
+    session = _Session("yarn", conf={"spark.checkpoint.dir": "hdfs:///shared/chk/"})
+    assert paths.shared_dir(session) == "hdfs:///shared/chk"
+    session = _Session("yarn", checkpoint="hdfs:///shared/ctx")
+    assert paths.shared_dir(session) == "hdfs:///shared/ctx"
+
+
+def test_shared_dir_refuses_a_local_folder_on_a_cluster():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        paths.shared_dir(_Session("spark://cluster:7077"))
+
+
+def test_shared_dir_falls_back_to_a_temporary_folder_locally():
+    session = _Session("local[2]")
+    folder = paths.shared_dir(session)
+    assert os.path.isdir(folder)
+    assert session.sparkContext.getCheckpointDir() == folder
