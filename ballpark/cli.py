@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ballpark.plans import jobs
+from ballpark.schemas import TEXT_COLUMN
 from ballpark.sources import tables, text
 
 STATISTICS = {
@@ -32,6 +33,13 @@ STATISTICS = {
 }
 
 
+def _key_value(text: str) -> tuple[str, str]:
+    key, sep, value = text.partition("=")
+    if not sep or not key:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ballpark", description="Baseball schedule and game-log jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -47,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source-table")
     source.add_argument("--source-path")
     copy.add_argument("--format", default="parquet", help="format of --source-path, or a connector's format")
-    copy.add_argument("--option", action="append", default=[], help="reader option KEY=VALUE")
+    copy.add_argument("--option", action="append", default=[], type=_key_value, help="reader option KEY=VALUE")
     copy.add_argument("--away-table", default=jobs.AWAY_TABLE)
     copy.add_argument("--home-table", default=jobs.HOME_TABLE)
 
@@ -71,10 +79,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     if args.job == "day-games-to-text":
         lines = text.read_text(spark, args.input)
-        written = jobs.day_games_to_text(lines, args.output_dir, args.team, line_col="value")
+        written = jobs.day_games_to_text(lines, args.output_dir, args.team, line_col=TEXT_COLUMN)
         print(f"wrote {written.count()} day games under {args.output_dir}")
     elif args.job == "day-games-to-tables":
-        options = dict(item.split("=", 1) for item in args.option)
+        options = dict(args.option)
         schedule = tables.read_table(
             spark, table=args.source_table, path=args.source_path, format=args.format, options=options
         )
@@ -82,8 +90,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"wrote {written.count()} day games to {args.away_table} and {args.home_table}")
     elif args.job == "home-run-stats":
         lines = text.read_text(spark, args.input)
-        STATISTICS[args.which](lines, line_col="value").show(truncate=False)
+        STATISTICS[args.which](lines, line_col=TEXT_COLUMN).show(truncate=False)
     elif args.job == "write-games":
-        jobs.write_games(text.read_text(spark, args.input), args.output, line_col="value")
+        jobs.write_games(text.read_text(spark, args.input), args.output, line_col=TEXT_COLUMN)
         print(f"wrote typed games to {args.output}")
     return 0

@@ -22,13 +22,15 @@ ColumnOrName = Column | str
 _INTEGER_TEXT = r"^\s*[0-9]+\s*$"
 
 
-def _col(c: ColumnOrName) -> Column:
+def as_column(c: ColumnOrName) -> Column:
+    """A column given by name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
+
 def trim_trailing_commas(line: ColumnOrName) -> Column:
     """The line with every trailing comma removed."""
-    return F.rtrim(_col(line), F.lit(","))
+    return F.rtrim(as_column(line), F.lit(","))
 
 
 def split_line(line: ColumnOrName, limit: int = -1) -> Column:
@@ -49,7 +51,7 @@ def split_head(line: ColumnOrName, positions: int) -> Column:
     of a long line; fields before the rest are exact either way. Use
     :func:`reaches` to tell whether a line has a field at a position.
     """
-    return F.split(_col(line), ",", positions + 1)
+    return F.split(as_column(line), ",", positions + 1)
 
 
 def reaches(head: ColumnOrName, position: int) -> Column:
@@ -59,7 +61,7 @@ def reaches(head: ColumnOrName, position: int) -> Column:
     the field there is not empty, or something other than commas follows it.
     The rest of the line is only looked at when the field is empty.
     """
-    h = _col(head)
+    h = as_column(head)
     n = F.size(h)
     if position == 0:
         # Every line, even an empty one, has a field at position 0.
@@ -70,16 +72,16 @@ def reaches(head: ColumnOrName, position: int) -> Column:
 
 def field(fields: ColumnOrName, position: int) -> Column:
     """Field at a 0-based position, null past the end of the array."""
-    return F.get(_col(fields), position)
+    return F.get(as_column(fields), position)
 
 
 def field_count(fields: ColumnOrName) -> Column:
-    return F.size(_col(fields))
+    return F.size(as_column(fields))
 
 
 def unquote(text: ColumnOrName) -> Column:
     """Text with every double quote removed."""
-    return F.translate(_col(text), '"', "")
+    return F.translate(as_column(text), '"', "")
 
 
 def season_of(date_text: ColumnOrName) -> Column:
@@ -93,28 +95,28 @@ def is_integer_text(text: ColumnOrName) -> Column:
     Leading zeros and surrounding white space are accepted; signs, fractions and
     empty text are not. Null text gives false.
     """
-    c = _col(text)
+    c = as_column(text)
     return F.coalesce(c.rlike(_INTEGER_TEXT) & c.try_cast("int").isNotNull(), F.lit(False))
 
 
 def to_int(text: ColumnOrName) -> Column:
     """Integer value of text accepted by :func:`is_integer_text`."""
-    return _col(text).try_cast("int")
+    return as_column(text).try_cast("int")
 
 
 def win_flag(own_score: ColumnOrName, opponent_score: ColumnOrName) -> Column:
     """1 when the own score is strictly higher, else 0; a tie is no win."""
-    return F.when(_col(own_score) > _col(opponent_score), F.lit(1)).otherwise(F.lit(0))
+    return F.when(as_column(own_score) > as_column(opponent_score), F.lit(1)).otherwise(F.lit(0))
 
 
 def winning_percentage(wins: ColumnOrName, games: ColumnOrName) -> Column:
     """Wins divided by games as an unrounded fraction from 0 to 1."""
-    return _col(wins).cast("double") / _col(games).cast("double")
+    return as_column(wins).cast("double") / as_column(games).cast("double")
 
 
 def team_season_key(team: ColumnOrName, season: ColumnOrName, separator: str = "") -> Column:
     """Text label of a team-season, the two parts joined by ``separator``."""
-    return F.concat(_col(team), F.lit(separator), _col(season))
+    return F.concat(as_column(team), F.lit(separator), as_column(season))
 
 
 def join_fields(fields: ColumnOrName) -> Column:
@@ -123,7 +125,7 @@ def join_fields(fields: ColumnOrName) -> Column:
     ``array_join`` keeps every position; ``concat_ws`` would skip nulls and shift
     later fields.
     """
-    return F.array_join(_col(fields), ",")
+    return F.array_join(as_column(fields), ",")
 
 
 def game_line_problem(head: ColumnOrName) -> Column:
@@ -135,7 +137,7 @@ def game_line_problem(head: ColumnOrName) -> Column:
     characters; ``bad_number`` when a score or home-run field is not a 32-bit
     decimal integer.
     """
-    f = _col(head)
+    f = as_column(head)
     numbers_ok = None
     for position in schemas.GAME_INT_FIELDS.values():
         ok = is_integer_text(field(f, position))
@@ -155,7 +157,7 @@ def fail_on_problem(problem: Column, value: Column, what: ColumnOrName) -> Colum
     a column computed once in an earlier projection, so that guarding several
     columns does not repeat the check.
     """
-    message = F.concat(F.lit("malformed line ("), problem, F.lit("): "), F.substring(_col(what), 1, 120))
+    message = F.concat(F.lit("malformed line ("), problem, F.lit("): "), F.substring(as_column(what), 1, 120))
     return F.when(problem.isNull(), value).otherwise(F.raise_error(message))
 
 
@@ -168,5 +170,5 @@ def describe_schedule(columns: dict[str, ColumnOrName] | None = None) -> Column:
     labels = schemas.SCHEDULE_DESCRIPTION_LABELS
     columns = columns or {}
     template = " ".join(f"{label} %s" for label, _ in labels)
-    values = [_col(columns.get(name, name)) for _, name in labels]
+    values = [as_column(columns.get(name, name)) for _, name in labels]
     return F.format_string(template, *values)

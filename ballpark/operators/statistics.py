@@ -19,23 +19,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballpark import schemas
+from ballpark.functions import fields as fx
+
 X = "home_runs"
 Y = "winning_percentage"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson correlation of two columns, null when undefined."""
-    x, y = _col(x), _col(y)
+    x, y = fx.as_column(x), fx.as_column(y)
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
 def statistics_columns(x: Column | str = X, y: Column | str = Y, names: Sequence[str] | None = None) -> list[Column]:
     """Aggregates: Pearson's r, then mean, population stddev and variance of x and y."""
-    x, y = _col(x), _col(y)
+    x, y = fx.as_column(x), fx.as_column(y)
     exprs = [
         pearson(x, y),
         F.avg(x),
@@ -45,15 +44,7 @@ def statistics_columns(x: Column | str = X, y: Column | str = Y, names: Sequence
         F.stddev_pop(y),
         F.var_pop(y),
     ]
-    names = names or [
-        "pearson",
-        "home_runs_mean",
-        "home_runs_stddev",
-        "home_runs_variance",
-        "winning_percentage_mean",
-        "winning_percentage_stddev",
-        "winning_percentage_variance",
-    ]
+    names = names or schemas.STATISTICS_COLUMNS
     return [e.cast("double").alias(n) for e, n in zip(exprs, names, strict=True)]
 
 

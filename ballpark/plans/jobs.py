@@ -33,15 +33,22 @@ def _materialize(selection: DataFrame) -> tuple[DataFrame, int]:
     input's partitioning would leave one small file per split.
     """
     selection = selection.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = selection.count()
+    try:
+        rows = selection.count()
+    except Exception:
+        # A malformed line fails the count; release the cache before failing.
+        selection.unpersist()
+        raise
     files = max(1, -(-rows // ROWS_PER_FILE))
     return selection, files
 
 
 def read_day_game_folders(spark, output_dir: str) -> DataFrame:
     """The away and home day-game folders under ``output_dir`` as ``role`` and ``line``."""
-    away = text.read_text(spark, f"{output_dir}/{AWAY_FOLDER}").select(F.lit("away").alias("role"), F.col("value").alias("line"))
-    home = text.read_text(spark, f"{output_dir}/{HOME_FOLDER}").select(F.lit("home").alias("role"), F.col("value").alias("line"))
+    away = text.read_text(spark, f"{output_dir}/{AWAY_FOLDER}")
+    home = text.read_text(spark, f"{output_dir}/{HOME_FOLDER}")
+    away = away.select(F.lit("away").alias("role"), F.col(schemas.TEXT_COLUMN).alias("line"))
+    home = home.select(F.lit("home").alias("role"), F.col(schemas.TEXT_COLUMN).alias("line"))
     return away.unionByName(home)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import schedule
 from ballpark.plans.jobs import AWAY_FOLDER, HOME_FOLDER
+from ballpark.schemas import TEXT_COLUMN
 from ballpark.streaming.files import apply_trigger, read_text_stream
 
 
@@ -39,7 +40,7 @@ def start_day_games_stream(
     present and stops; otherwise the queries keep running. Returns both queries.
     """
     lines = read_text_stream(spark, input_dir, max_files_per_trigger)
-    games = schedule.day_game_lines(lines, team, line_col="value")
+    games = schedule.day_game_lines(lines, team, line_col=TEXT_COLUMN)
     started = []
     for role, folder in (("away", AWAY_FOLDER), ("home", HOME_FOLDER)):
         writer = (

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TEXT_SCHEMA = "value string"
+from ballpark.schemas import TEXT_COLUMN
+
+TEXT_SCHEMA = f"{TEXT_COLUMN} string"
 
 
 def read_text_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import game_logs, seasons, statistics
+from ballpark.schemas import TEXT_COLUMN
 from ballpark.streaming.files import apply_trigger, read_text_stream
 
 
-def team_season_totals(lines: DataFrame, line_col: str = "value") -> DataFrame:
+def team_season_totals(lines: DataFrame, line_col: str = TEXT_COLUMN) -> DataFrame:
     """Team-season totals over a stream (or table) of game-log lines."""
     return seasons.team_seasons(game_logs.parse_games(lines, line_col))
 

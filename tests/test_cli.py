@@ -48,3 +48,8 @@ def test_day_games_to_tables_from_a_path(spark, scratch, capsys):
 def test_unknown_job_is_refused(spark):
     with pytest.raises(SystemExit):
         cli.main(["no-such-job"], spark=spark)
+
+
+def test_reader_option_without_a_value_is_a_usage_error(spark):
+    with pytest.raises(SystemExit):
+        cli.main(["day-games-to-tables", "AAA", "--source-path", "/nowhere", "--option", "novalue"], spark=spark)

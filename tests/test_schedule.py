@@ -287,3 +287,12 @@ def test_day_game_counts_match_counting_by_hand(spark, rows):
             expected.setdefault(host, [0, 0])[1] += 1
     got = {r.team: [r.away_day_games, r.home_day_games] for r in schedule.day_game_counts(frame).collect()}
     assert got == expected
+
+
+def test_failed_split_leaves_nothing_cached(spark, scratch):
+    # The last line is deliberately cut short, made up for the test.
+    lines = lines_frame(spark, [*SCHEDULE_TEXT, "20150406,0,Mon,AAA,AL,1,BBB,NL,1"])
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    with pytest.raises(PySparkException, match="fewer than 10 fields"):
+        jobs.day_games_to_text(lines, f"{scratch}/out", "AAA")
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
