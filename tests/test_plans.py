@@ -53,3 +53,10 @@ def test_home_day_game_filter_reaches_the_parquet_scan(spark, sf_small):
     plan = _plan(schedule.home_day_games(table, "WLK"))
     pushed = plan.split("PushedFilters: [", 1)[1]
     assert pushed.startswith("IsNotNull(home_team), IsNotNull(time_of_day), EqualTo(home_team,WLK)")
+
+
+def test_day_game_counts_read_three_columns(spark, sf_small):
+    table = load_table(spark, sf_small, "game_schedule")
+    plan = _plan(schedule.day_game_counts(table))
+    assert "ReadSchema: struct<visiting_team:string,home_team:string,time_of_day:string>" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
