@@ -296,3 +296,23 @@ def test_failed_split_leaves_nothing_cached(spark, scratch):
     with pytest.raises(PySparkException, match="fewer than 10 fields"):
         jobs.day_games_to_text(lines, f"{scratch}/out", "AAA")
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(
+        st.lists(st.sampled_from(["", "x", '"q"', " s ", "7"]), min_size=10, max_size=14).map(",".join),
+        min_size=1,
+        max_size=10,
+    )
+)
+def test_parse_schedule_lines_matches_a_plain_split(spark, lines):
+    # Made-up schedule lines of random fields, some ending in empty fields.
+    lines = [line for line in lines if len(_java_split(line)) >= 10]
+    assume(lines)
+    expected = []
+    for line in lines:
+        fields = _java_split(line)
+        expected.append(tuple(fields[i] if i < len(fields) else None for i in range(12)))
+    got = [tuple(r) for r in schedule.parse_schedule_lines(lines_frame(spark, lines)).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
