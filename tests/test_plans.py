@@ -60,3 +60,10 @@ def test_day_game_counts_read_three_columns(spark, sf_small):
     plan = _plan(schedule.day_game_counts(table))
     assert "ReadSchema: struct<visiting_team:string,home_team:string,time_of_day:string>" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_both_variants_come_from_one_pass(spark, sf_small):
+    plan = _plan(jobs.home_run_stats_variants(load_table(spark, sf_small, "game_logs")))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan
