@@ -180,6 +180,17 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     )
 
 
+def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted list entries, drop those whose token no entry next to them has.
+
+    Most shingles stand in one document only. The first and last entry of a batch stay.
+    """
+    for batch in batches:
+        token = batch.column("token").to_numpy()
+        same = np.concatenate([[True], token[1:] == token[:-1], [True]])
+        yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+
 def similar_documents(
     documents: DataFrame,
     width: int = SHINGLE_WORDS,
@@ -203,8 +214,9 @@ def similar_documents(
     # One representative for all equal sets; links are looked for among these only.
     same = ["n", "d1", "d2"]
     members = indexed.where("n > 0 AND id IS NOT NULL")
-    classes = stored(members.groupBy(same).agg(F.min("id").alias("rep")), "classes")
-    reps = members.join(classes.withColumnRenamed("rep", "id"), [*same, "id"]).dropDuplicates([*same, "id"])
+    reps = members.groupBy(same).agg(F.min("id").alias("id"), F.first("listed").alias("listed"), F.first("subsets").alias("subsets"))
+    reps = stored(reps, "classes")
+    classes = reps.select(*same, F.col("id").alias("rep"))
 
     # Small sets: all that meet in a subset link with its first set of the smaller size.
     met = reps.select("id", F.explode("subsets").alias("key")).select(
@@ -219,6 +231,8 @@ def similar_documents(
 
     # Large sets: first each against the first entry of every list it is in ...
     entries = reps.select("id", "n", F.explode("listed").alias("token"))
+    entries = entries.repartitionByRange("token", "id").sortWithinPartitions("token")
+    entries = stored(entries.mapInArrow(_with_neighbours, entries.schema), "lists")
     heads = entries.groupBy("token").agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("entries"))
     entries = stored(entries.join(heads.where("entries > 1"), "token"), "lists")
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
