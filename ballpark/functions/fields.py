@@ -18,8 +18,8 @@ from ballpark import schemas
 
 ColumnOrName = Column | str
 
-# A decimal integer with optional surrounding white space and nothing else.
-_INTEGER_TEXT = r"^\s*[0-9]+\s*$"
+# A decimal integer with optional surrounding spaces and nothing else.
+_INTEGER_TEXT = r"^ *[0-9]+ *\z"
 
 
 def as_column(c: ColumnOrName) -> Column:
@@ -92,7 +92,7 @@ def season_of(date_text: ColumnOrName) -> Column:
 def is_integer_text(text: ColumnOrName) -> Column:
     """True when the text is a decimal integer that fits in 32 bits.
 
-    Leading zeros and surrounding white space are accepted; signs, fractions and
+    Leading zeros and surrounding spaces are accepted; signs, fractions and
     empty text are not. Null text gives false.
     """
     c = as_column(text)
@@ -128,34 +128,32 @@ def join_fields(fields: ColumnOrName) -> Column:
     return F.array_join(as_column(fields), ",")
 
 
-def game_line_problem(head: ColumnOrName) -> Column:
+def game_line_problem(head: ColumnOrName, with_date: bool = True) -> Column:
     """Name of the first rule a game-log line breaks, or null when none.
 
     ``head`` is the line split by ``split_head(line, GAME_MIN_FIELDS)``. Rules, in
     order: ``too_few_fields`` when the line does not reach the home team's home
     runs; ``bad_date`` when the date without quotes is shorter than four
     characters; ``bad_number`` when a score or home-run field is not a 32-bit
-    decimal integer.
+    decimal integer. ``with_date=False`` leaves the date unchecked.
     """
     f = as_column(head)
     numbers_ok = None
     for position in schemas.GAME_INT_FIELDS.values():
         ok = is_integer_text(field(f, position))
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
-    return (
-        F.when(~reaches(f, schemas.GAME_MIN_FIELDS - 1), F.lit("too_few_fields"))
-        .when(F.length(unquote(field(f, schemas.GAME_DATE))) < 4, F.lit("bad_date"))
-        .when(~numbers_ok, F.lit("bad_number"))
-    )
+    problem = F.when(~reaches(f, schemas.GAME_MIN_FIELDS - 1), F.lit("too_few_fields"))
+    if with_date:
+        problem = problem.when(F.length(unquote(field(f, schemas.GAME_DATE))) < 4, F.lit("bad_date"))
+    return problem.when(~numbers_ok, F.lit("bad_number"))
 
 
 def fail_on_problem(problem: Column, value: Column, what: ColumnOrName) -> Column:
     """``value`` when ``problem`` is null; otherwise fail the job.
 
-    Every column guarded this way depends on the check, so the check cannot be
-    pruned away when a query reads only some of the columns. Pass ``problem`` as
-    a column computed once in an earlier projection, so that guarding several
-    columns does not repeat the check.
+    Give an array of rows as ``value`` and unfold it with ``explode`` or ``inline``:
+    Spark never drops a generator, so the check runs even where a query reads none
+    of the columns, as a count does.
     """
     message = F.concat(F.lit("malformed line ("), problem, F.lit("): "), F.substring(as_column(what), 1, 120))
     return F.when(problem.isNull(), value).otherwise(F.raise_error(message))

@@ -7,7 +7,7 @@ rows can be traced back to their file.
 
 A line the statistics cannot use (too few fields, a short date, or a score or
 home-run count that is not an integer) fails the job with an error naming the
-broken rule, whatever columns a query later reads.
+broken rule, whatever columns a query later reads, even none.
 """
 
 from __future__ import annotations
@@ -41,22 +41,20 @@ def _head(lines: DataFrame, line_col: str, keep: Sequence[str], positions: int)
     )
 
 
-def _checked_head(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
+def _checked_head(lines: DataFrame, line_col: str, keep: Sequence[str], with_date: bool = True) -> DataFrame:
     """Split heads of game-log lines with the first broken rule, computed once per line."""
     staged = _head(lines, line_col, keep, schemas.GAME_MIN_FIELDS)
-    return staged.select(*keep, _LINE, _FIELDS, fx.game_line_problem(_FIELDS).alias(_PROBLEM))
+    return staged.select(*keep, _LINE, _FIELDS, fx.game_line_problem(_FIELDS, with_date).alias(_PROBLEM))
 
 
-def _game_columns(guard) -> list[Column]:
-    f = F.col(_FIELDS)
-    cols = [
-        guard(fx.season_of(fx.field(f, schemas.GAME_DATE))).alias("season"),
-        guard(fx.unquote(fx.field(f, schemas.GAME_VISITING_TEAM))).alias("visiting_team"),
-        guard(fx.unquote(fx.field(f, schemas.GAME_HOME_TEAM))).alias("home_team"),
-    ]
-    for name, position in schemas.GAME_INT_FIELDS.items():
-        cols.append(guard(fx.to_int(fx.field(f, position))).alias(name))
-    return cols
+def _rows(staged: DataFrame, keep: Sequence[str], problem: Column, columns: Sequence[Column]) -> DataFrame:
+    """``keep`` and ``columns`` of every line; a line with a ``problem`` fails the job, also under a count."""
+    row = F.array(F.struct(*columns))
+    return staged.select(*keep, F.inline(fx.fail_on_problem(problem, row, F.col(_LINE))))
+
+
+def _numbers() -> list[Column]:
+    return [fx.to_int(fx.field(_FIELDS, position)).alias(name) for name, position in schemas.GAME_INT_FIELDS.items()]
 
 
 def parse_games(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -66,16 +64,15 @@ def parse_games(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     codes lose their quotes and keep their case. Quoted and bare lines of the same
     game give the same values. Only the first 55 pieces of a line are cut, so a
     long free-text note at the end costs one copy, not a split. The line check is
-    computed once per line in its own projection and every output column refers
-    to it, so it is neither repeated per column nor pruned away.
+    computed once per line in its own projection.
     """
-    checked = _checked_head(lines, line_col, keep)
-    problem = F.col(_PROBLEM)
-
-    def guard(c: Column) -> Column:
-        return fx.fail_on_problem(problem, c, F.col(_LINE))
-
-    return checked.select(*keep, *_game_columns(guard))
+    f = F.col(_FIELDS)
+    names = [
+        fx.season_of(fx.field(f, schemas.GAME_DATE)).alias("season"),
+        fx.unquote(fx.field(f, schemas.GAME_VISITING_TEAM)).alias("visiting_team"),
+        fx.unquote(fx.field(f, schemas.GAME_HOME_TEAM)).alias("home_team"),
+    ]
+    return _rows(_checked_head(lines, line_col, keep), keep, F.col(_PROBLEM), [*names, *_numbers()])
 
 
 def check_game_log_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -96,8 +93,7 @@ def field_at(lines: DataFrame, position: int, line_col: str = "line", keep: Sequ
         raise ValueError("position must be 0 or more")
     staged = _head(lines, line_col, keep, position + 1)
     problem = F.when(~fx.reaches(_FIELDS, position), F.lit(f"no field at position {position}"))
-    value = fx.fail_on_problem(problem, fx.field(_FIELDS, position), F.col(_LINE))
-    return staged.select(*keep, value.alias("field"))
+    return _rows(staged, keep, problem, [fx.field(_FIELDS, position).alias("field")])
 
 
 def season_of(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -105,12 +101,16 @@ def season_of(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()
     staged = _head(lines, line_col, keep, schemas.GAME_DATE + 1)
     date = fx.unquote(fx.field(_FIELDS, schemas.GAME_DATE))
     problem = F.when(F.length(date) < 4, F.lit("bad_date"))
-    return staged.select(*keep, fx.fail_on_problem(problem, F.substring(date, 1, 4), F.col(_LINE)).alias("season"))
+    return _rows(staged, keep, problem, [F.substring(date, 1, 4).alias("season")])
 
 
 def numeric_casts(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """Scores and home-run counts as 32-bit integers, and both scores as doubles."""
-    games = parse_games(lines, line_col, keep)
+    """Scores and home-run counts as 32-bit integers, and both scores as doubles.
+
+    Fails on a line that is too short or has a bad number; the date is not read.
+    """
+    checked = _checked_head(lines, line_col, keep, with_date=False)
+    games = _rows(checked, keep, F.col(_PROBLEM), _numbers())
     return games.select(
         *keep,
         *schemas.GAME_INT_FIELDS,

@@ -5,7 +5,7 @@ day compare exactly, so ``D``, ``"d"``, ``d `` (trailing space) and a lower-case
 team code never match, and a null never matches. Postponed games are kept.
 
 The text operators fail the job on a line with fewer than ten fields; the check
-sits in the same filter as the day-game test, so it cannot be skipped.
+sits in the generator that gives a line's rows, so it cannot be skipped.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ def _short_line_problem() -> Column:
     )
 
 
-def _checked(condition: Column) -> Column:
-    """The condition, or a job failure on a schedule line that is too short."""
-    return fx.fail_on_problem(_short_line_problem(), condition, F.col(_TRIMMED))
+def _checked(rows: Column) -> Column:
+    """An array of rows to unfold, or a job failure on a schedule line that is too short."""
+    return fx.fail_on_problem(_short_line_problem(), rows, F.col(_TRIMMED))
 
 
 def check_schedule_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -58,11 +58,8 @@ def parse_schedule_lines(lines: DataFrame, line_col: str = "line", keep: Sequenc
     """
     staged = _split_schedule(lines, line_col, keep)
     problem = _short_line_problem()
-    cols = [
-        fx.fail_on_problem(problem, fx.field(_FIELDS, i), F.col(_TRIMMED)).alias(name)
-        for i, name in enumerate(schemas.SCHEDULE_TEXT_COLUMNS)
-    ]
-    return staged.select(*keep, *cols)
+    row = F.struct(*(fx.field(_FIELDS, i).alias(name) for i, name in enumerate(schemas.SCHEDULE_TEXT_COLUMNS)))
+    return staged.select(*keep, F.inline(fx.fail_on_problem(problem, F.array(row), F.col(_TRIMMED))))
 
 
 def day_game_lines(lines: DataFrame, team: str, line_col: str = "line") -> DataFrame:
@@ -80,8 +77,7 @@ def day_game_lines(lines: DataFrame, team: str, line_col: str = "line") -> DataF
         F.array(F.when(is_away, F.lit(AWAY)), F.when(is_home, F.lit(HOME))),
         lambda r: r.isNotNull(),
     )
-    matched = staged.where(_checked(is_away | is_home))
-    return matched.select(F.explode(roles).alias("role"), F.col(_TRIMMED).alias("line"))
+    return staged.select(F.explode(_checked(roles)).alias("role"), F.col(_TRIMMED).alias("line"))
 
 
 def day_game_lines_all_teams(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -98,11 +94,10 @@ def day_game_lines_all_teams(lines: DataFrame, line_col: str = "line") -> DataFr
         F.struct(fx.field(_FIELDS, schemas.SCHEDULE_VISITING_TEAM).alias("team"), F.lit(AWAY).alias("role")),
         F.struct(fx.field(_FIELDS, schemas.SCHEDULE_HOME_TEAM).alias("team"), F.lit(HOME).alias("role")),
     )
-    return (
-        staged.where(_checked(day))
-        .select(F.inline(sides), F.col(_TRIMMED).alias("line"))
-        .select("team", "role", "line")
-    )
+    # Lines that are no day game unfold to nothing. A filter would be pushed below the
+    # split and repeat it.
+    played = F.when(day, sides).otherwise(F.filter(sides, lambda side: F.lit(False)))
+    return staged.select(F.inline(_checked(played)), F.col(_TRIMMED).alias("line")).select("team", "role", "line")
 
 
 def join_fields(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:

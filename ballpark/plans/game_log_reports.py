@@ -2,8 +2,7 @@
 
 Each report takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet``, reads the raw game-log lines and returns a DataFrame; nothing
-runs until the caller acts on it. Statistics are rounded to ``STAT_DIGITS``
-decimal places for display; the operators underneath are unrounded.
+runs until the caller acts on it. Statistics are not rounded.
 
 Each report has a DuckDB query beside it, written over the same tables as views,
 that states the same result independently; the tests compare the two.
@@ -19,8 +18,6 @@ from ballpark.operators import game_logs, seasons, statistics
 from ballpark.plans import jobs
 from ballpark.sources.tables import load_table
 
-STAT_DIGITS = 6
-TREND_DIGITS = 9
 TRACE = ("source_file", "line_number")
 FIELD_POSITION = schemas.GAME_HOME_HOME_RUNS
 
@@ -33,13 +30,6 @@ def _games(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return game_logs.parse_games(_lines(spark, data_dir), keep=keep)
 
 
-def round_doubles(frame: DataFrame, digits: int = STAT_DIGITS) -> DataFrame:
-    """Every double column rounded to ``digits`` decimal places, for display."""
-    return frame.select(
-        *[F.round(c, digits).alias(c) if t == "double" else F.col(c) for c, t in frame.dtypes]
-    )
-
-
 # Shared DuckDB steps: split lines, type the seven game fields, one result per team.
 SPLIT_LINES_CTE = """
 split_lines AS (
@@ -98,16 +88,16 @@ both_sides AS (
 )"""
 
 
-def _stats_select(source: str, digits: int = STAT_DIGITS, extra: str = "") -> str:
+def _stats_select(source: str, extra: str = "") -> str:
     x, y = "home_runs", "winning_percentage"
     return f"""SELECT {extra}
-  round(regr_sxy({y}, {x}) / NULLIF(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0), {digits}) AS pearson,
-  round(avg({x}), {digits}) AS home_runs_mean,
-  round(stddev_pop({x}), {digits}) AS home_runs_stddev,
-  round(var_pop({x}), {digits}) AS home_runs_variance,
-  round(avg({y}), {digits}) AS winning_percentage_mean,
-  round(stddev_pop({y}), {digits}) AS winning_percentage_stddev,
-  round(var_pop({y}), {digits}) AS winning_percentage_variance
+  regr_sxy({y}, {x}) / NULLIF(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0) AS pearson,
+  avg({x}) AS home_runs_mean,
+  stddev_pop({x}) AS home_runs_stddev,
+  var_pop({x}) AS home_runs_variance,
+  avg({y}) AS winning_percentage_mean,
+  stddev_pop({y}) AS winning_percentage_stddev,
+  var_pop({y}) AS winning_percentage_variance
 FROM {source}"""
 
 
@@ -184,7 +174,7 @@ def game_log_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _int_ok_sql(position: int) -> str:
     value = f"f[{position + 1}]"
-    return f"coalesce(regexp_full_match({value}, '\\s*[0-9]+\\s*') AND TRY_CAST(trim({value}) AS INTEGER) IS NOT NULL, false)"
+    return f"coalesce(regexp_full_match({value}, ' *[0-9]+ *') AND TRY_CAST(trim({value}) AS INTEGER) IS NOT NULL, false)"
 
 
 GAME_LOG_LINE_CHECK_SQL = f"""WITH {SPLIT_LINES_CTE},
@@ -337,52 +327,51 @@ def _team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r of team-season home runs and winning percentage."""
-    return round_doubles(statistics.correlation(_team_seasons(spark, data_dir)))
+    return statistics.correlation(_team_seasons(spark, data_dir))
 
 
 PEARSON_CORRELATION_SQL = f"""WITH {GAMES_CTE}
-SELECT round(regr_sxy(winning_percentage, home_runs)
-             / NULLIF(sqrt(regr_sxx(winning_percentage, home_runs) * regr_syy(winning_percentage, home_runs)), 0),
-             {STAT_DIGITS}) AS pearson
+SELECT regr_sxy(winning_percentage, home_runs)
+             / NULLIF(sqrt(regr_sxx(winning_percentage, home_runs) * regr_syy(winning_percentage, home_runs)), 0) AS pearson
 FROM team_seasons"""
 
 
 def measure_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean team-season home runs and mean winning percentage."""
-    return round_doubles(statistics.means(_team_seasons(spark, data_dir)))
+    return statistics.means(_team_seasons(spark, data_dir))
 
 
 MEASURE_MEAN_SQL = f"""WITH {GAMES_CTE}
-SELECT round(avg(home_runs), {STAT_DIGITS}) AS home_runs_mean,
-       round(avg(winning_percentage), {STAT_DIGITS}) AS winning_percentage_mean
+SELECT avg(home_runs) AS home_runs_mean,
+       avg(winning_percentage) AS winning_percentage_mean
 FROM team_seasons"""
 
 
 def measure_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population standard deviation of team-season home runs and winning percentage."""
-    return round_doubles(statistics.stddevs(_team_seasons(spark, data_dir)))
+    return statistics.stddevs(_team_seasons(spark, data_dir))
 
 
 MEASURE_STDDEV_SQL = f"""WITH {GAMES_CTE}
-SELECT round(stddev_pop(home_runs), {STAT_DIGITS}) AS home_runs_stddev,
-       round(stddev_pop(winning_percentage), {STAT_DIGITS}) AS winning_percentage_stddev
+SELECT stddev_pop(home_runs) AS home_runs_stddev,
+       stddev_pop(winning_percentage) AS winning_percentage_stddev
 FROM team_seasons"""
 
 
 def measure_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population variance of team-season home runs and winning percentage."""
-    return round_doubles(statistics.variances(_team_seasons(spark, data_dir)))
+    return statistics.variances(_team_seasons(spark, data_dir))
 
 
 MEASURE_VARIANCE_SQL = f"""WITH {GAMES_CTE}
-SELECT round(var_pop(home_runs), {STAT_DIGITS}) AS home_runs_variance,
-       round(var_pop(winning_percentage), {STAT_DIGITS}) AS winning_percentage_variance
+SELECT var_pop(home_runs) AS home_runs_variance,
+       var_pop(winning_percentage) AS winning_percentage_variance
 FROM team_seasons"""
 
 
 def home_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home runs against winning percentage over all team-seasons: r, means, spreads."""
-    return round_doubles(jobs.home_run_stats(_lines(spark, data_dir)))
+    return jobs.home_run_stats(_lines(spark, data_dir))
 
 
 HOME_RUN_STATS_SQL = f"""WITH {GAMES_CTE}
@@ -391,7 +380,7 @@ HOME_RUN_STATS_SQL = f"""WITH {GAMES_CTE}
 
 def home_run_stats_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics over team-seasons with both away and home games."""
-    return round_doubles(jobs.home_run_stats_both_sides(_lines(spark, data_dir)))
+    return jobs.home_run_stats_both_sides(_lines(spark, data_dir))
 
 
 HOME_RUN_STATS_BOTH_SIDES_SQL = f"""WITH {GAMES_CTE}
@@ -400,7 +389,7 @@ HOME_RUN_STATS_BOTH_SIDES_SQL = f"""WITH {GAMES_CTE}
 
 def home_run_stats_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both statistics variants side by side: ``all`` and ``both_sides``."""
-    return round_doubles(jobs.home_run_stats_variants(_lines(spark, data_dir)))
+    return jobs.home_run_stats_variants(_lines(spark, data_dir))
 
 
 HOME_RUN_STATS_VARIANTS_SQL = f"""WITH {GAMES_CTE}
@@ -411,7 +400,7 @@ UNION ALL
 
 def home_run_stats_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics computed separately for each season."""
-    return round_doubles(jobs.home_run_stats_by_season(_lines(spark, data_dir)))
+    return jobs.home_run_stats_by_season(_lines(spark, data_dir))
 
 
 HOME_RUN_STATS_BY_SEASON_SQL = f"""WITH {GAMES_CTE}
@@ -421,7 +410,7 @@ GROUP BY season"""
 
 def home_run_stats_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics computed separately for each team, over its seasons."""
-    return round_doubles(jobs.home_run_stats_by_team(_lines(spark, data_dir)))
+    return jobs.home_run_stats_by_team(_lines(spark, data_dir))
 
 
 HOME_RUN_STATS_BY_TEAM_SQL = f"""WITH {GAMES_CTE}
@@ -431,10 +420,10 @@ GROUP BY team"""
 
 def home_run_win_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of winning percentage on home runs: slope and intercept."""
-    return round_doubles(jobs.home_run_win_trend(_lines(spark, data_dir)), TREND_DIGITS)
+    return jobs.home_run_win_trend(_lines(spark, data_dir))
 
 
 HOME_RUN_WIN_TREND_SQL = f"""WITH {GAMES_CTE}
-SELECT round(regr_slope(winning_percentage, home_runs), {TREND_DIGITS}) AS slope,
-       round(regr_intercept(winning_percentage, home_runs), {TREND_DIGITS}) AS intercept
+SELECT regr_slope(winning_percentage, home_runs) AS slope,
+       regr_intercept(winning_percentage, home_runs) AS intercept
 FROM team_seasons"""

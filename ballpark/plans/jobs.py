@@ -20,27 +20,26 @@ HOME_FOLDER = "homeGames"
 AWAY_TABLE = "away_day_games"
 HOME_TABLE = "home_day_games"
 
-# Rows per output file when a small selection of a large input is written out.
-ROWS_PER_FILE = 2_000_000
 
+def _materialize(selection: DataFrame) -> DataFrame:
+    """Persist a selection with the input's full parallelism.
 
-def _materialize(selection: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a selection with the input's full parallelism and size its output.
-
-    Counting fills the cache in one pass over the input. The selection is then
-    written from the cache in about one file per ``ROWS_PER_FILE`` rows: a team's
-    games are a small part of every input split, and writing them with the
-    input's partitioning would leave one small file per split.
+    Counting fills the cache in one pass over the input and finds malformed lines
+    before anything is written.
     """
     selection = selection.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = selection.count()
+        selection.count()
     except Exception:
         # A malformed line fails the count; release the cache before failing.
         selection.unpersist()
         raise
-    files = max(1, -(-rows // ROWS_PER_FILE))
-    return selection, files
+    return selection
+
+
+def _evenly(selection: DataFrame) -> DataFrame:
+    """Rows dealt to files of a useful size, however many input splits they came from."""
+    return selection.hint("rebalance")
 
 
 def read_day_game_folders(spark, output_dir: str) -> DataFrame:
@@ -64,13 +63,13 @@ def day_games_to_text(lines: DataFrame, output_dir: str, team: str, line_col: st
     """
     spark = lines.sparkSession
     text.check_new_folders(spark, [f"{output_dir}/{AWAY_FOLDER}", f"{output_dir}/{HOME_FOLDER}"])
-    games, files = _materialize(schedule.day_game_lines(lines, team, line_col))
+    games = _materialize(schedule.day_game_lines(lines, team, line_col))
     try:
         text.write_text_folders(
             spark,
             [
-                (games.where(F.col("role") == "away").select("line").coalesce(files), f"{output_dir}/{AWAY_FOLDER}"),
-                (games.where(F.col("role") == "home").select("line").coalesce(files), f"{output_dir}/{HOME_FOLDER}"),
+                (_evenly(games.where(F.col("role") == "away").select("line")), f"{output_dir}/{AWAY_FOLDER}"),
+                (_evenly(games.where(F.col("role") == "home").select("line")), f"{output_dir}/{HOME_FOLDER}"),
             ],
         )
     finally:
@@ -115,17 +114,19 @@ def day_games_to_tables(
     return _read_back_tables(spark, away_table, home_table)
 
 
-def _team_day_games(schedule_table: DataFrame, team: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _team_day_games(
+    schedule_table: DataFrame, team: str, extra: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A team's away and home day games from one scan of the schedule table.
 
     The rows where the team plays a day game in either role are selected with one
     filter that the source can apply itself, kept in memory (spilling to disk)
-    for the two writes, and split by role from there into files sized by count.
+    for the two writes, and split by role from there. ``extra`` columns come along.
     """
-    rows = schedule.schedule_columns(schedule_table)
-    selected, files = _materialize(schedule.team_day_games(rows, team))
-    away = schedule.away_day_games(selected, team).coalesce(files)
-    home = schedule.home_day_games(selected, team).coalesce(files)
+    rows = schedule_table.select(*schemas.SCHEDULE_STORE_COLUMNS, *extra)
+    selected = _materialize(schedule.team_day_games(rows, team))
+    away = _evenly(schedule.away_day_games(selected, team))
+    home = _evenly(schedule.home_day_games(selected, team))
     return away, home, selected
 
 
@@ -134,7 +135,7 @@ def day_games_to_keyed_store(
     team: str,
     away_table: str,
     home_table: str,
-    key: tuple[str, ...] = ("game_date", "home_team", "game_number"),
+    key: tuple[str, ...] = ("game_date", "home_team", "game_number", "game_id"),
     clustering: tuple[str, ...] = (),
     provider: str | None = None,
 ) -> None:
@@ -142,10 +143,12 @@ def day_games_to_keyed_store(
 
     ``away_table`` and ``home_table`` are names in a catalog of the store (see
     :func:`ballpark.sources.tables.create_keyed_table`). A keyed store keeps one
-    row per key, so the default key, date plus home team plus game number, keeps
-    both games of a doubleheader apart.
+    row per key. The default key ends in the schedule's own row id, so both games of a
+    doubleheader and a game that was entered twice are all kept. Key columns that are
+    not among the twelve schedule columns are stored too.
     """
-    away, home, selected = _team_day_games(schedule_table, team)
+    extra = tuple(c for c in (*key, *clustering) if c not in schemas.SCHEDULE_STORE_COLUMNS)
+    away, home, selected = _team_day_games(schedule_table, team, extra)
     try:
         for frame, name in ((away, away_table), (home, home_table)):
             tables.create_keyed_table(frame, name, key=key, clustering=clustering, provider=provider)

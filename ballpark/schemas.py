@@ -6,8 +6,6 @@ Game logs and schedules arrive as comma-separated text lines. Positions below ar
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # Positions read from a game-log line.
 GAME_DATE = 0
 GAME_VISITING_TEAM = 3
@@ -87,42 +85,6 @@ SCHEDULE_MIN_FIELDS = SCHEDULE_TIME_OF_DAY + 1
 # Time-of-day code of a day game, compared exactly.
 DAY_GAME = "d"
 
-SCHEDULE_STORE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in SCHEDULE_STORE_COLUMNS]
-)
-
-GAME_SCHEMA = T.StructType(
-    [
-        T.StructField("season", T.StringType(), True),
-        T.StructField("visiting_team", T.StringType(), True),
-        T.StructField("home_team", T.StringType(), True),
-        T.StructField("visiting_score", T.IntegerType(), True),
-        T.StructField("home_score", T.IntegerType(), True),
-        T.StructField("visiting_home_runs", T.IntegerType(), True),
-        T.StructField("home_home_runs", T.IntegerType(), True),
-    ]
-)
-
-TEAM_RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("team", T.StringType(), True),
-        T.StructField("season", T.StringType(), True),
-        T.StructField("home_runs", T.IntegerType(), True),
-        T.StructField("win", T.IntegerType(), True),
-    ]
-)
-
-TEAM_SEASON_SCHEMA = T.StructType(
-    [
-        T.StructField("team", T.StringType(), True),
-        T.StructField("season", T.StringType(), True),
-        T.StructField("home_runs", T.DoubleType(), True),
-        T.StructField("games", T.DoubleType(), True),
-        T.StructField("wins", T.DoubleType(), True),
-        T.StructField("winning_percentage", T.DoubleType(), True),
-    ]
-)
-
 STATISTICS_COLUMNS = [
     "pearson",
     "home_runs_mean",

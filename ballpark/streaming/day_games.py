@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballpark.operators import schedule
 from ballpark.plans.jobs import AWAY_FOLDER, HOME_FOLDER
 from ballpark.schemas import TEXT_COLUMN
-from ballpark.streaming.files import apply_trigger, read_text_stream
+from ballpark.streaming.files import MAX_FILE_AGE, apply_trigger, read_text_stream
 
 
 def start_day_games_stream(
@@ -31,6 +31,7 @@ def start_day_games_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> list[StreamingQuery]:
     """Start the two queries that append a team's away and home day-game lines.
 
@@ -39,7 +40,7 @@ def start_day_games_stream(
     fields stops the stream with an error. ``available_now`` processes every file
     present and stops; otherwise the queries keep running. Returns both queries.
     """
-    lines = read_text_stream(spark, input_dir, max_files_per_trigger)
+    lines = read_text_stream(spark, input_dir, max_files_per_trigger, max_file_age)
     games = schedule.day_game_lines(lines, team, line_col=TEXT_COLUMN)
     started = []
     for role, folder in (("away", AWAY_FOLDER), ("home", HOME_FOLDER)):

@@ -8,9 +8,10 @@ per team-season, so it grows with the number of teams and seasons, not with the
 number of games, and no watermark is needed to bound it.
 
 After each batch the complete totals table, and the statistics row computed from
-it, are published as a new version: a folder ``batch_id=<n>/run=<id>`` under the
-output path, written once and never overwritten, so nothing a reader or another
-job put there is removed. :func:`read_latest` returns the newest version. Each
+it, are published as a new version: a folder ``versions/batch_id=<n>/run=<id>`` under
+the output path, written once and never overwritten, so nothing a reader or another
+job put there is removed. A record under ``records`` then names the finished version,
+and :func:`read_latest` returns the newest one that has a record. Each
 version depends only on the state after its batch, so a batch that is run again
 after a failure publishes the same rows: a restart neither loses nor double
 counts games. Older versions stay until the storage's own retention removes them.
@@ -27,7 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import game_logs, seasons, statistics
 from ballpark.schemas import TEXT_COLUMN
-from ballpark.streaming.files import apply_trigger, read_text_stream
+from ballpark.sources.paths import path_exists
+from ballpark.streaming.files import MAX_FILE_AGE, apply_trigger, read_text_stream
+
+
+#: Folder of the small records that name finished versions.
+RECORDS = "records"
 
 
 def team_season_totals(lines: DataFrame, line_col: str = TEXT_COLUMN) -> DataFrame:
@@ -35,17 +41,28 @@ def team_season_totals(lines: DataFrame, line_col: str = TEXT_COLUMN) -> DataFra
     return seasons.team_seasons(game_logs.parse_games(lines, line_col))
 
 
+def _version(root: str, batch_id: int, run: str) -> str:
+    return f"{root}/versions/batch_id={batch_id}/run={run}"
+
+
 def _write_version(frame: DataFrame, root: str, batch_id: int) -> None:
-    frame.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/run=r{uuid.uuid4().hex}")
+    """Write a version whole, then a record that names it."""
+    spark, run = frame.sparkSession, uuid.uuid4().hex
+    frame.write.mode("errorifexists").parquet(_version(root, batch_id, run))
+    record = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(run).alias("run"))
+    record.write.mode("append").parquet(f"{root}/{RECORDS}")
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version published under ``root`` by a stream of this module."""
-    versions = spark.read.parquet(root).select("batch_id", "run").distinct()
-    newest = versions.orderBy(F.desc("batch_id"), F.asc("run")).first()
-    if newest is None:
+    """The newest version published under ``root`` by a stream of this module.
+
+    Only versions with a record count, so one that was being written when its stream
+    stopped is never read, and neither are older ones.
+    """
+    if not path_exists(spark, f"{root}/{RECORDS}"):
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root}/batch_id={newest['batch_id']}/run={newest['run']}")
+    newest = spark.read.parquet(f"{root}/{RECORDS}").agg(F.max(F.struct("batch_id", "run")).alias("v")).first()["v"]
+    return spark.read.parquet(_version(root, newest["batch_id"], newest["run"]))
 
 
 def _publisher(totals_path: str | None, stats_path: str | None):
@@ -76,6 +93,7 @@ def start_team_seasons_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the query that keeps team-season totals and, optionally, the statistics.
@@ -87,7 +105,7 @@ def start_team_seasons_stream(
     """
     if totals_path is None and stats_path is None:
         raise ValueError("give totals_path, stats_path or both")
-    totals = team_season_totals(read_text_stream(spark, input_dir, max_files_per_trigger))
+    totals = team_season_totals(read_text_stream(spark, input_dir, max_files_per_trigger, max_file_age))
     writer = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)

@@ -54,7 +54,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 9)
+        return "nan" if math.isnan(value) else float(f"{value:.9g}")
     return value
 
 
