@@ -34,6 +34,9 @@ SIMILARITY_PERCENT = 80
 #: changes only how short the lists are, never which pairs are found.
 FREQUENT_SHINGLES = 1 << 20
 
+#: Size of the bit table that says which documents are in some pair.
+ID_BITS = 1 << 26
+
 
 def shared_needed(a: int, b: int, percent: int) -> int:
     """How many shingles sets of these sizes share at least when they are similar."""
@@ -100,7 +103,7 @@ def frequent_shingles(texts: DataFrame, width: int, most: int = FREQUENT_SHINGLE
     counted = texts.select("body").mapInArrow(repeated, "shingle long, n long")
     counted = stored(counted.groupBy("shingle").agg(F.sum("n").alias("n")), "frequent")
     scale = F.floor(F.log2("n")).cast("int")
-    kept, least = 0, 63
+    kept, least = 0, 62
     for row in sorted(counted.groupBy(scale.alias("scale")).count().collect(), reverse=True):
         kept += row["count"]
         if kept > most:
@@ -151,25 +154,39 @@ def _index(texts: DataFrame, width: int, percent: int, small: int) -> DataFrame:
     )
 
 
-def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The whole set of every row, as ``id`` and ``shingles``."""
+def _slots(ids: DataFrame) -> np.ndarray:
+    """A bit for every hash that an ``id`` of the table has; its size does not grow with the table."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    parts = ids.groupBy(F.floor(slot / 32768).alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits"))
+    bits = np.zeros((ID_BITS // 32768, 4096), np.uint8)
+    for row in parts.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The whole sets, as ``id`` and ``shingles``, of the ``wanted`` ids and of a few more."""
+    bits = texts.sparkSession.sparkContext.broadcast(_slots(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = batch.column("slot").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array((bits.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             for block in word_blocks(batch.column("body")):
                 sets = [own.view(np.int64) for own in window_sets(block, width)]
                 rows = batch.column("id").slice(block.first, block.last - block.first)
                 yield pa.RecordBatch.from_arrays([rows, pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return texts.mapInArrow(cut, "id long, shingles array<bigint>")
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("slot")
+    return texts.where("id IS NOT NULL").select("id", "body", slot).mapInArrow(cut, "id long, shingles array<bigint>")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (``a``, ``b``) whose whole sets are similar."""
     pairs = stored(pairs.distinct(), "candidates")
-    wanted = pairs.select("a").unionAll(pairs.select("b")).distinct()
-    # Only the texts in some pair are cut into shingles again.
-    found = stored(_shingle_sets(texts.join(wanted, F.col("id") == F.col("a"), "left_semi"), width), "sets")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    # Only the texts in some pair are cut into shingles again, and no text is shuffled.
+    found = stored(_shingle_sets(texts, wanted, width), "sets")
     left, right = found.toDF("a", "left"), found.toDF("b", "right")
     both = F.size(F.array_intersect("left", "right"))
     return (
