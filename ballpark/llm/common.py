@@ -45,15 +45,26 @@ def window_hashes(hashes: Column, width: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
+#: Makes Spark delete a query's shuffle files as soon as the query has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` as a table in the cluster's shared folder and read it back.
 
     Later steps start from the files, so a lost executor costs no more than its own
-    tasks. The folder is new for every call and stays until the shared folder is cleared.
+    tasks, and the shuffle files behind the table are deleted once it is written. The
+    folder is new for every call and stays until the shared folder is cleared.
     """
-    path = new_output_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_output_dir(spark, label)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def positions(frame: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
