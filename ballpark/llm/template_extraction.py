@@ -14,12 +14,14 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.llm.common import stored
 from ballpark.llm.url_rules import host_of
 
 #: Pages whose template is worked out together, on average. A larger host has several groups.
@@ -67,6 +69,7 @@ class Page:
     at: list[int] = field(default_factory=list)  # each run's place among the tokens
 
 
+@lru_cache(maxsize=20_000)
 def _step(tag: str, attributes: str, around: str) -> tuple[str, bool]:
     """An element's part of a path, and whether it is known not to hold main text.
 
@@ -212,7 +215,8 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
         F.struct(*rest).alias("row"), F.coalesce(html, F.lit("")).alias("html"), host_of(F.col(url)).alias("host")
     )
     large = rows.groupBy("host").count().where(F.col("count") > GROUP_PAGES)
-    large = large.select("host", F.ceil(F.col("count") / GROUP_PAGES).alias("groups"))
+    # Stored, so that Spark knows its size and broadcasts it only when it is small.
+    large = stored(large.select("host", F.ceil(F.col("count") / GROUP_PAGES).alias("groups")), "large-hosts")
     share = F.pmod(F.xxhash64("row", "html"), F.coalesce("groups", F.lit(1)))
     grouped = rows.join(large, "host", "left").select("row", "html", "host", share.alias("share"))
     schema = grouped.select("row", F.lit("").alias("text")).schema
@@ -222,4 +226,5 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
         element = main_element(list({html: page for html, page in zip(group["html"], read)}.values()))
         return pd.DataFrame({"row": group["row"], "text": [main_text(page, element) for page in read]})
 
-    return grouped.groupBy("host", "share").applyInPandas(extract, schema)
+    # Without this, the join's partitioning by host would keep all groups of a host in one task.
+    return grouped.repartition("host", "share").groupBy("host", "share").applyInPandas(extract, schema)
