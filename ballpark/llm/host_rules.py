@@ -128,7 +128,9 @@ def judge(
     ).withColumn("base_failed", fails_alone(F.col("stats")))
     checked = stored(checked, "quality")
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    verdicts = host_verdicts(checked).select("host", "host_kept", salts.alias("salt"))
+    # Stored, so that Spark knows how small it is before it would shuffle whole documents.
+    verdicts = stored(host_verdicts(checked).select("host", "host_kept"), "hosts")
+    verdicts = verdicts.select("host", "host_kept", salts.alias("salt"))
     salted = checked.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int"))
     same = salted["host"].eqNullSafe(verdicts["host"]) & (salted["salt"] == verdicts["salt"])
     return salted.join(verdicts, same).select(
