@@ -201,11 +201,13 @@ def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """From sorted list entries, drop those whose token no entry next to them has.
 
     Most shingles stand in one document only. The first and last entry of a batch stay.
+    An entry that repeats the one before it, from a row that is in the table twice, goes too.
     """
     for batch in batches:
-        token = batch.column("token").to_numpy()
+        token, own = batch.column("token").to_numpy(), batch.column("id").to_numpy()
         same = np.concatenate([[True], token[1:] == token[:-1], [True]])
-        yield batch.filter(pa.array(same[1:] | same[:-1]))
+        again = np.concatenate([[False], same[1:-1] & (own[1:] == own[:-1])])[: len(token)]
+        yield batch.filter(pa.array((same[1:] | same[:-1])[: len(token)] & ~again))
 
 
 def similar_documents(
@@ -231,9 +233,9 @@ def similar_documents(
     # One representative for all equal sets; links are looked for among these only.
     same = ["n", "d1", "d2"]
     members = indexed.where("n > 0 AND id IS NOT NULL")
-    reps = members.groupBy(same).agg(F.min("id").alias("id"), F.first("listed").alias("listed"), F.first("subsets").alias("subsets"))
-    reps = stored(reps, "classes")
-    classes = reps.select(*same, F.col("id").alias("rep"))
+    classes = stored(members.groupBy(same).agg(F.min("id").alias("id")), "classes")
+    reps = members.join(classes, [*same, "id"], "left_semi")
+    classes = classes.withColumnRenamed("id", "rep")
 
     # Small sets: all that meet in a subset link with its first set of the smaller size.
     met = reps.select("id", F.explode("subsets").alias("key")).select(
@@ -248,7 +250,7 @@ def similar_documents(
 
     # Large sets: first each against the first entry of every list it is in ...
     entries = reps.select("id", "n", F.explode("listed").alias("token"))
-    entries = entries.repartitionByRange("token", "id").sortWithinPartitions("token")
+    entries = entries.repartitionByRange("token", "id").sortWithinPartitions("token", "id")
     entries = stored(entries.mapInArrow(_with_neighbours, entries.schema), "lists")
     heads = entries.groupBy("token").agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("entries"))
     entries = stored(entries.join(heads.where("entries > 1"), "token"), "lists")
