@@ -34,6 +34,9 @@ SIMILARITY_PERCENT = 80
 #: changes only how short the lists are, never which pairs are found.
 FREQUENT_SHINGLES = 1 << 20
 
+#: Bits of the parity sketch by which most pairs are refused before their sets are read.
+SKETCH_BITS = 1 << 12
+
 #: Size of the bit table that says which documents are in some pair.
 ID_BITS = 1 << 26
 
@@ -69,6 +72,16 @@ def boundary(percent: int) -> int:
         size = following
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For every value of the hashes' low bits, whether an odd number of them has it.
+
+    A shingle that only one of two sets has changes one bit, so the sets differ in at
+    least as many shingles as their sketches in bits.
+    """
+    odd = np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _subset_keys(tokens: np.ndarray, percent: int, most: int) -> list[int]:
     """A hash of every subset that a similar set of up to ``most`` shingles would share."""
     size, keys = len(tokens), []
@@ -116,14 +129,17 @@ def frequent_shingles(texts: DataFrame, width: int, most: int = FREQUENT_SHINGLE
 
 
 def _index(texts: DataFrame, width: int, percent: int, small: int) -> DataFrame:
-    """Per row its set's size and digest, what it lists, and the subsets a small set writes out."""
+    """Per row its set's size and digest, what it lists, and the subsets a small set writes out.
+
+    Rows that list shingles have a ``sketch`` too; it is null for the others.
+    """
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, width))
     listed_from = -(-percent * (small + 1) // 100)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
-            sizes, d1, d2, listed, subsets = [], [], [], [], []
+            sizes, d1, d2, listed, subsets, sketches = [], [], [], [], [], []
             for block in word_blocks(batch.column("body")):
                 sets = window_sets(block, width)
                 values = np.concatenate(sets)
@@ -138,19 +154,23 @@ def _index(texts: DataFrame, width: int, percent: int, small: int) -> DataFrame:
                     d1.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
                     d2.append(int(mix(~own).sum(dtype=np.uint64).view(np.int64)))
                     rarest = np.argsort(count[start:end], kind="stable")[: _listed(size, percent)]
-                    listed.append(own[rarest if size >= max(listed_from, 1) else rarest[:0]].view(np.int64))
+                    lists = size >= max(listed_from, 1)
+                    listed.append(own[rarest if lists else rarest[:0]].view(np.int64))
+                    sketches.append(_sketch(own) if lists else None)
                     subsets.append(_subset_keys(own, percent, small) if 0 < size <= small else [])
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"), pa.array(sizes, pa.int32()), pa.array(d1, pa.int64()),
                     pa.array(d2, pa.int64()), pa.array(listed, longs), pa.array(subsets, longs),
+                    pa.array(sketches, longs),
                 ],
-                ["id", "n", "d1", "d2", "listed", "subsets"],
+                ["id", "n", "d1", "d2", "listed", "subsets", "sketch"],
             )
 
     return texts.mapInArrow(
-        index, "id long, n int, d1 long, d2 long, listed array<bigint>, subsets array<bigint>"
+        index,
+        "id long, n int, d1 long, d2 long, listed array<bigint>, subsets array<bigint>, sketch array<bigint>",
     )
 
 
@@ -181,9 +201,24 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.where("id IS NOT NULL").select("id", "body", slot).mapInArrow(cut, "id long, shingles array<bigint>")
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sketches differ in no more bits than similar sets differ in shingles."""
+    left, right = sketches.toDF("a", "left_n", "left"), sketches.toDF("b", "right_n", "right")
+    bits = F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return (
+        pairs.join(left, "a")
+        .join(right, "b")
+        .where((100 - percent) * (F.col("left_n") + F.col("right_n")) >= (100 + percent) * differ)
+        .select("a", "b")
+        .distinct()
+    )
+
+
+def _compare(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (``a``, ``b``) whose whole sets are similar."""
     pairs = stored(pairs.distinct(), "candidates")
+    pairs = stored(_plausible(pairs, sketches, percent), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     # Only the texts in some pair are cut into shingles again, and no text is shuffled.
     found = stored(_shingle_sets(texts, wanted, width), "sets")
@@ -236,6 +271,8 @@ def similar_documents(
     classes = stored(members.groupBy(same).agg(F.min("id").alias("id")), "classes")
     reps = members.join(classes, [*same, "id"], "left_semi")
     classes = classes.withColumnRenamed("id", "rep")
+    # A key that is there twice with different texts has a sketch for each text.
+    sketches = members.where("sketch IS NOT NULL").select("id", "n", "sketch")
 
     # Small sets: all that meet in a subset link with its first set of the smaller size.
     met = reps.select("id", F.explode("subsets").alias("key")).select(
@@ -259,7 +296,7 @@ def similar_documents(
     with_heads = entries.where(
         (F.col("id") != F.col("head.id")) & fits(F.col("n"), F.col("head.n")) & large(F.col("n"), F.col("head.n"))
     ).select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-    links = stored(links.unionAll(_compare(with_heads, texts, width, percent)), "links")
+    links = stored(links.unionAll(_compare(with_heads, sketches, texts, width, percent)), "links")
 
     # ... then the pairs in a list that these links have not brought together.
     groups = stored(connected_components(links), "groups")
@@ -276,7 +313,7 @@ def similar_documents(
         & fits(F.col("x.n"), F.col("y.n"))
         & large(F.col("x.n"), F.col("y.n")),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    links = links.unionAll(_compare(apart, texts, width, percent))
+    links = links.unionAll(_compare(apart, sketches, texts, width, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "rep")
     classes = classes.join(groups, "rep", "left").select(*same, F.coalesce("component", "rep").alias("class"))
