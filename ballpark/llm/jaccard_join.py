@@ -6,7 +6,7 @@ least ceil(p (a + b) / (100 + p)) shingles. How that is found depends on the siz
 - Small sets write out every subset of the size that a partner must share. Sets that meet
   in a subset are linked; nothing is left to compare.
 - Large sets would have too many subsets. They are found through inverted lists of
-  shingles, and each pair found is compared in full. Only the rarest shingles of a set
+  shingles. A pair found is refused by short sketches of both sets, or compared in full. Only the rarest shingles of a set
   are listed: as many as it takes for two similar sets to meet in one.
 
 The boundary is the size up to which writing subsets costs less than reading the sets
@@ -122,10 +122,10 @@ def frequent_shingles(texts: DataFrame, width: int, most: int = FREQUENT_SHINGLE
         if kept > most:
             break
         least = row["scale"]
-    top = counted.where(F.col("n") >= 2**least).toPandas()
-    shingle = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = counted.where(F.col("n") >= 2**least).toArrow()  # two numbers a row, never Python objects
+    shingle = top.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingle)
-    return shingle[order], top["n"].to_numpy(np.int64)[order]
+    return shingle[order], top.column("n").to_numpy()[order]
 
 
 def _index(texts: DataFrame, width: int, percent: int, small: int) -> DataFrame:
