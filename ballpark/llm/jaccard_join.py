@@ -6,8 +6,9 @@ least ceil(p (a + b) / (100 + p)) shingles. How that is found depends on the siz
 - Small sets write out every subset of the size that a partner must share. Sets that meet
   in a subset are linked; nothing is left to compare.
 - Large sets would have too many subsets. They are found through inverted lists of
-  shingles. A pair found is refused by short sketches of both sets, or compared in full. Only the rarest shingles of a set
-  are listed: as many as it takes for two similar sets to meet in one.
+  shingles. A pair found is refused by short sketches of both sets, or compared in full.
+  Only the rarest shingles of a set are listed: as many as it takes for two similar sets
+  to meet in one.
 
 The boundary is the size up to which writing subsets costs less than reading the sets
 that lists bring up. Sets that are equal count as one from the start.
