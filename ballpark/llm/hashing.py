@@ -116,3 +116,22 @@ def window_sets(block: Block, width: int) -> list[np.ndarray]:
         else:
             sets.append(window_hashes(block.hashes[start:end] + np.uint64(end - start), end - start) if end > start else windows[:0])
     return sets
+
+
+def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``width`` entries; a power of two."""
+    step = 1
+    while step < width:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def minimisers(hashes: np.ndarray, width: int, neighbours: int) -> np.ndarray:
+    """Positions whose ``width``-word window is the smallest of some ``neighbours`` in a row."""
+    windows = window_hashes(hashes, width)
+    if len(windows) < neighbours:
+        return np.zeros(0, np.int64)
+    least = _sliding(windows, neighbours, np.minimum)
+    padded = np.concatenate([np.zeros(neighbours - 1, np.uint64), least, np.zeros(neighbours - 1, np.uint64)])
+    return np.flatnonzero(_sliding(padded, neighbours, np.maximum) == windows)

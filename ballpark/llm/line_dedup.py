@@ -1,9 +1,11 @@
-"""Remove passages that an earlier document already has, line by line.
-
-Every line is reduced to a digest of its words in lower case. The earliest line with a
-digest, by document and place, stays; the others are repeats. Repeated lines that follow
-each other form a passage, and a passage goes when it has enough words, so a short
-line that many documents share is left where it is.
+"""Remove passages that an earlier document already has, by lines and by runs of words.
+
+Every line is reduced to a digest of its words in lower case. So is every run of 25 words
+that starts at a minimiser, a word chosen by nothing but the few words around it; copies
+of a passage have the same ones, wherever their lines begin and end. The earliest unit
+with a digest, by document and place, stays; the others are repeats. Repeats that touch
+form a passage, and a passage goes when it has enough words, so a short line that many
+documents share is left where it is.
 """
 
 from __future__ import annotations
@@ -11,30 +13,72 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.common import stored
+from ballpark.llm.hashing import minimisers, window_hashes, word_blocks
 
-#: A run of repeated lines is removed when it has at least this many words.
+#: A run of repeated units is removed when it has at least this many words.
 MIN_WORDS = 25
-
-
-def _lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every line with a word: its number among these, its characters and its digest."""
-    for frame in frames:
-        rows = []
-        for key, text in zip(frame["id"], frame["body"]):
-            start = number = 0
-            for line in (text or "").split("\n"):
-                words = line.lower().split()
-                if words:
-                    digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16)
-                    rows.append((key, number, start, start + len(line), len(words), digest.digest()))
-                    number += 1
-                start += len(line) + 1
-        yield pd.DataFrame(rows, columns=["id", "line", "start", "end", "words", "digest"])
+#: Words in a unit that need not be a line.
+RUN_WORDS = 25
+#: A run starts within the first ``NEIGHBOURS`` words of every passage that has
+#: ``RUN_WORDS + NEIGHBOURS - 1`` words, and one ends as close to the passage's end.
+MINIMISER_WORDS = 5
+NEIGHBOURS = 8
+#: Which characters separate words, up to the last one that does.
+_GAP = np.array([chr(code).isspace() for code in range(0x3002)])
+
+
+def _lines(text: str) -> Iterator[tuple[int, int, int, int, int]]:
+    """Every line with a word: its first word, its words, its characters and its digest."""
+    start = at = 0
+    for line in text.split("\n"):
+        words = line.lower().split()
+        if words:
+            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            yield at, len(words), start, start + len(line), int.from_bytes(digest, "little", signed=True)
+            at += len(words)
+        start += len(line) + 1
+
+
+def _runs(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per text its number and the same columns as :func:`_lines` for its runs of words."""
+    for block in word_blocks(pa.array([" ".join(text.lower().split()) for text in texts], pa.string())):
+        chosen = minimisers(block.hashes, MINIMISER_WORDS, NEIGHBOURS)
+        digests = window_hashes(block.hashes, RUN_WORDS).view(np.int64)
+        for i, (first, last) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())):
+            own = chosen[np.searchsorted(chosen, first) : np.searchsorted(chosen, last - RUN_WORDS, "right")]
+            if last - first < RUN_WORDS or not len(own):
+                continue
+            codes = np.frombuffer(texts[block.first + i].encode("utf-32-le", "surrogatepass"), np.uint32)
+            word = np.concatenate([[False], ~_GAP[np.minimum(codes, len(_GAP) - 1)], [False]])
+            edges = np.flatnonzero(word[1:] != word[:-1])
+            at = own - first
+            yield block.first + i, np.stack(
+                [at, np.full(len(at), RUN_WORDS), edges[::2][at], edges[1::2][at + RUN_WORDS - 1], digests[own]]
+            )
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line and every chosen run of words of the texts."""
+    for batch in batches:
+        keys, texts = batch.column("id").to_numpy(), batch.column("body").to_pylist()
+        parts = list(_runs(texts))
+        for number, text in enumerate(texts):
+            lines = np.array(list(_lines(text)), np.int64).reshape(-1, 5).T
+            parts.append((number, lines))
+        owners = np.repeat([number for number, _ in parts], [part.shape[1] for _, part in parts]).astype(np.int64)
+        columns = np.concatenate([np.zeros((5, 0), np.int64), *(part for _, part in parts)], axis=1)
+        at, words, start, end = (pa.array(column.astype(np.int32)) for column in columns[:4])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[owners], pa.int64()), at, words, start, end, pa.array(columns[4])],
+            ["id", "at", "words", "start", "end", "digest"],
+        )
 
 
 def repeated_passages(
@@ -44,33 +88,36 @@ def repeated_passages(
 
     Returns ``key``, ``start`` and ``end`` (characters of the original text, from 0, end
     exclusive), ``n_words`` and ``first_id``, the smallest key among the documents that
-    hold the earliest copies of its lines. Rows without a key or text have no passages.
-    Rows with equal keys count as one document, so a row that is there twice is no repeat.
+    hold the earliest copies of its parts. Where a passage is not made of whole lines, up
+    to ``NEIGHBOURS - 1`` words at each of its ends may be left out. Rows without a key or
+    text have no passages. Rows with equal keys count as one document, so a row that is
+    there twice is no repeat.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    lines = texts.where("id IS NOT NULL AND body IS NOT NULL").mapInPandas(
-        _lines, "id long, line int, start int, end int, words int, digest binary"
+    units = texts.where("id IS NOT NULL AND body IS NOT NULL").mapInArrow(
+        _units, "id long, at int, words int, start int, end int, digest long"
     )
-    lines = stored(lines, "lines")
+    units = stored(units, "units")
     firsts = (
-        lines.groupBy("digest")
-        .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
+        units.groupBy("digest")
+        .agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
     repeats = (
-        lines.join(firsts, "digest")
-        .where("struct(id, line) <> first")
-        .select("id", "line", "start", "end", "words", F.col("first.id").alias("first_id"))
-        .dropDuplicates(["id", "line", "start"])
+        units.join(firsts, "digest")
+        .where("struct(id, at) <> first")
+        .select("id", "at", (F.col("at") + F.col("words")).alias("stop"), "start", "end", F.col("first.id").alias("first_id"))
     )
-    runs = repeats.selectExpr("*", "line - dense_rank() OVER (PARTITION BY id ORDER BY line) AS run")
+    before = "PARTITION BY id ORDER BY at, stop ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    runs = repeats.selectExpr("*", f"int(coalesce(at > max(stop) OVER ({before}), true)) AS opens")
+    runs = runs.selectExpr("*", "sum(opens) OVER (PARTITION BY id ORDER BY at, stop ROWS UNBOUNDED PRECEDING) AS run")
     return (
         runs.groupBy("id", "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("words").alias("n_words"),
+            (F.max("stop") - F.min("at")).cast("long").alias("n_words"),
             F.min("first_id").alias("first_id"),
         )
         .where(F.col("n_words") >= min_words)
@@ -86,7 +133,9 @@ def _cut(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
                 kept, at = [], 0
                 for span in sorted(gone, key=lambda span: span["start"]):
                     kept.append(text[at : span["start"]])
-                    at = max(at, span["end"] + 1)  # the line end goes too
+                    whole = text[: span["start"]][-1:] in ("", "\n")
+                    # The gap behind goes too, but not a line end behind what is left of a line.
+                    at = max(at, span["end"] + (whole or text[span["end"] : span["end"] + 1] != "\n"))
                 text = "".join([*kept, text[at:]])
             cut.append(text)
         yield pd.Series(cut, dtype=object)

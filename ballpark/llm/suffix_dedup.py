@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.common import stored
-from ballpark.llm.hashing import window_hashes, word_blocks
+from ballpark.llm.hashing import minimisers, window_hashes, word_blocks
 
 #: Passages of at least this many words are found, all of them.
 MIN_WORDS = 50
@@ -32,30 +32,11 @@ COMPARED_WORDS = 32
 CONTEXT_WORDS = 32
 
 
-def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``width`` entries; a power of two."""
-    step = 1
-    while step < width:
-        values = pick(values[:-step], values[step:])
-        step *= 2
-    return values
-
-
-def _minimisers(hashes: np.ndarray) -> np.ndarray:
-    """Positions whose window is the smallest of some run of neighbouring windows."""
-    windows = window_hashes(hashes, MINIMISER_WORDS)
-    if len(windows) < NEIGHBOURS:
-        return np.zeros(0, np.int64)
-    least = _sliding(windows, NEIGHBOURS, np.minimum)
-    padded = np.concatenate([np.zeros(NEIGHBOURS - 1, np.uint64), least, np.zeros(NEIGHBOURS - 1, np.uint64)])
-    return np.flatnonzero(_sliding(padded, NEIGHBOURS, np.maximum) == windows)
-
-
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         for block in word_blocks(batch.column("body")):
-            at = _minimisers(block.hashes)
+            at = minimisers(block.hashes, MINIMISER_WORDS, NEIGHBOURS)
             row = np.searchsorted(block.offsets, at, "right") - 1
             whole = at + COMPARED_WORDS <= block.offsets[row + 1]
             at, row = at[whole], row[whole]
