@@ -4,9 +4,10 @@ A suffix is the rest of a text from one of its words on. Only suffixes that star
 minimisers are kept: words whose five-word window has the smallest hash among sixteen
 neighbouring windows. The choice depends on nothing but these words, so copies of a
 passage keep the same suffixes. They are sorted by a hash of their first 32 words, which
-puts suffixes that begin alike next to each other, and every suffix is compared with the
-one before it. Matches on the same diagonal are joined and then extended word by word to
-the left and right.
+puts suffixes that begin alike next to each other. Only around these can a long passage
+repeat; there every window of the least length is sorted in the same way, so each meets
+an equal one from an earlier place if there is any. Windows that overlap at the same
+distance from their earlier copies are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.common import stored
@@ -28,8 +29,15 @@ NEIGHBOURS = 16
 #: Words by which sorted suffixes are compared. A minimiser lies within the first 16 words
 #: of every passage of 50, so 32 more words of the passage follow it.
 COMPARED_WORDS = 32
-#: Words by which a match can grow on each side; what lies beyond has minimisers of its own.
-CONTEXT_WORDS = 32
+
+
+_PLACE = "digest long, id long, at int"
+
+
+def _places(digests: np.ndarray, ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(digests.view(np.int64)), pa.array(ids, pa.int64()), pa.array(at.astype(np.int32))], ["digest", "id", "at"]
+    )
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,14 +49,30 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = at + COMPARED_WORDS <= block.offsets[row + 1]
             at, row = at[whole], row[whole]
             starts = window_hashes(block.hashes, COMPARED_WORDS)[at]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(starts.view(np.int64)),
-                    pa.array(ids[block.first + row], pa.int64()),
-                    pa.array((at - block.offsets[row]).astype(np.int32)),
-                ],
-                ["digest", "id", "at"],
-            )
+            yield _places(starts, ids[block.first + row], at - block.offsets[row])
+
+
+def _windows(words: int):
+    """Every window of ``words`` words that can hold one of the ``asked`` suffixes near its start."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, asked = batch.column("id").to_numpy(), batch.column("asked")
+            numbers, places = asked.value_parent_indices().to_numpy(), asked.flatten().to_numpy()
+            for block in word_blocks(batch.column("body")):
+                own = slice(*np.searchsorted(numbers, [block.first, block.last]))
+                begins = block.offsets[numbers[own] - block.first]
+                at = places[own] + begins
+                change = np.zeros(len(block.hashes) + 1, np.int64)
+                np.add.at(change, np.maximum(at - NEIGHBOURS + 1, begins), 1)
+                np.add.at(change, at + 1, -1)
+                at = np.flatnonzero(np.cumsum(change))
+                row = np.searchsorted(block.offsets, at, "right") - 1
+                whole = at + words <= block.offsets[row + 1]
+                at, row = at[whole], row[whole]
+                yield _places(window_hashes(block.hashes, words)[at], ids[block.first + row], at - block.offsets[row])
+
+    return windows
 
 
 _MATCH = "id long, at int, before_id long, before_at int, digest long, edge boolean"
@@ -84,33 +108,41 @@ def _matches(key, at, before_id, before_at, digest, edge) -> pa.RecordBatch:
     )
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every asked word position, the words before it and from it on, nearest first."""
+def _earlier_equals(places: DataFrame, label: str) -> DataFrame:
+    """Every place with the one before it among those with the same digest."""
+    order = ["digest", "id", "at"]
+    found = stored(places.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _MATCH), label)
+    # Where one sorted range ends and the next begins: two rows for each range.
+    edges = found.where("edge").selectExpr(
+        "id", "at", "digest",
+        "lag(struct(id, at, digest)) OVER (ORDER BY digest, id, at) AS before",
+    )
+    across = edges.where("before.digest = digest AND struct(before.id, before.at) <> struct(id, at)")
+    pairs = ["id", "at", "before_id", "before_at"]
+    return found.where("NOT edge").select(*pairs).unionAll(
+        across.select("id", "at", F.col("before.id"), F.col("before.at")).toDF(*pairs)
+    )
+
+
+def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``asked`` passages of each text with characters in place of words."""
     for batch in batches:
-        asked = batch.column("asked").to_pylist()
-        out = {name: [] for name in ("match", "own", "left", "right", "starts", "ends")}
-        texts = batch.column("body")
+        ids, asked, texts = batch.column("id").to_pylist(), batch.column("asked").to_pylist(), batch.column("body")
+        out = []
         for block in word_blocks(texts):
-            for i, (start, end) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())):
+            for i, first in enumerate(block.offsets[:-1].tolist()):
                 row = block.first + i
                 body = np.frombuffer(texts[row].as_py().encode("utf-8"), np.uint8)
                 characters = np.concatenate([[0], np.cumsum((body & 0xC0) != 0x80)])
-                first = characters[block.starts[start:end] - block.rows[i]]
-                final = characters[block.ends[start:end] - block.rows[i]]
-                words = block.hashes[start:end].view(np.int64)
                 for ask in asked[row]:
                     low, high = ask["low"], ask["high"]
-                    before = slice(max(0, low - CONTEXT_WORDS), low)
-                    after = slice(high, high + CONTEXT_WORDS)
-                    out["match"].append(ask["match"])
-                    out["own"].append(ask["own"])
-                    out["left"].append(words[before][::-1])
-                    out["right"].append(words[after])
-                    out["starts"].append(first[max(0, low - CONTEXT_WORDS) : low + 1][::-1])
-                    out["ends"].append(final[high - 1 : high + CONTEXT_WORDS])
-        longs = pa.list_(pa.int64())
-        kinds = [pa.int64(), pa.bool_(), longs, longs, longs, longs]
-        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), kinds)], list(out))
+                    start = characters[block.starts[first + low] - block.rows[i]]
+                    end = characters[block.ends[first + high - 1] - block.rows[i]]
+                    out.append((ids[row], start, end, high - low, ask["before_id"]))
+        names = ["id", "start", "end", "n_words", "earlier_id"]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        columns = list(zip(*out)) or [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def repeated_passages(
@@ -120,68 +152,32 @@ def repeated_passages(
 
     Returns ``key``, ``start`` and ``end`` (characters of the text, from 0, end exclusive),
     ``n_words`` and ``earlier_id``, a document that has the same words earlier in the
-    order of keys; the earliest copy is in no row. Words are compared with A to Z in lower
-    case. Passages that overlap are separate rows. ``min_words`` is at least 50. Rows with
-    a null key or text have none; a key that is there twice counts as one document.
+    order of keys; the earliest copy is in no row. Each run of ``min_words`` words that an
+    earlier place has is whole in one row; a longer passage may be in several that overlap,
+    with different earlier documents. Words are compared with A to Z in lower case.
+    ``min_words`` is at least 50. Rows with a null key or text have none; a key that is
+    there twice counts as one document.
     """
     if min_words < MIN_WORDS:
         raise ValueError(f"min_words must be at least {MIN_WORDS}")
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
     texts = texts.where("id IS NOT NULL AND body IS NOT NULL")
-    suffixes = stored(texts.mapInArrow(_suffixes, "digest long, id long, at int"), "suffixes")
-    order = ["digest", "id", "at"]
-    found = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, _MATCH), "neighbours"
-    )
-    # Where one sorted range ends and the next begins: two rows for each range.
-    edges = found.where("edge").selectExpr(
-        "id", "at", "digest",
-        "lag(struct(id, at, digest)) OVER (ORDER BY digest, id, at) AS before",
-    )
-    across = edges.where("before.digest = digest AND struct(before.id, before.at) <> struct(id, at)")
-    pairs = ["id", "at", "before_id", "before_at"]
-    matches = found.where("NOT edge").select(*pairs).unionAll(
-        across.select("id", "at", F.col("before.id"), F.col("before.at")).toDF(*pairs)
-    )
+    suffixes = _earlier_equals(stored(texts.mapInArrow(_suffixes, _PLACE), "suffixes"), "neighbours")
+    both = suffixes.select("id", "at").unionAll(suffixes.select("before_id", "before_at"))
+    asked = both.groupBy("id").agg(F.collect_set("at").alias("asked"))
+    texts = texts.dropDuplicates(["id"])
+    windows = stored(texts.join(asked, "id").select("id", "body", "asked").mapInArrow(_windows(min_words), _PLACE), "windows")
 
-    # Matches at the same distance that touch are one match.
+    # Windows at the same distance from their earlier copies that overlap or touch are one passage.
     diagonal = "PARTITION BY id, before_id, at - before_at ORDER BY at"
-    matches = matches.selectExpr("*", f"at - lag(at, 1, -1000000) OVER ({diagonal}) > {COMPARED_WORDS} AS opens")
+    matches = _earlier_equals(windows, "matches")
+    matches = matches.selectExpr("*", f"coalesce(at - lag(at) OVER ({diagonal}) > {min_words}, true) AS opens")
     matches = matches.selectExpr("*", f"sum(int(opens)) OVER ({diagonal}) AS part")
-    matches = matches.groupBy("id", "before_id", (F.col("at") - F.col("before_at")).alias("shift"), "part").agg(
-        F.min("at").alias("low"), (F.max("at") + COMPARED_WORDS).alias("high")
-    )
-    matches = stored(matches.withColumn("match", F.monotonically_increasing_id()), "matches")
-
-    # The words around both copies, each text read once for all that is asked of it.
-    both = matches.selectExpr("id", "match", "true AS own", "low", "high").unionAll(
-        matches.selectExpr("before_id", "match", "false", "low - shift", "high - shift")
-    )
-    asked = both.groupBy("id").agg(F.collect_list(F.struct("match", "own", "low", "high")).alias("asked"))
-    contexts = texts.dropDuplicates(["id"]).join(asked, "id").select("body", "asked")
-    arrays = ", ".join(f"{name} array<bigint>" for name in ("left", "right", "starts", "ends"))
-    contexts = stored(contexts.mapInArrow(_contexts, f"match long, own boolean, {arrays}"), "contexts")
-    own, other = contexts.where("own").alias("x"), contexts.where("NOT own").alias("y")
-
-    def grown(side: str) -> Column:
-        """How many words the two copies share beyond the match."""
-        shorter = F.least(F.size(f"x.{side}"), F.size(f"y.{side}"))
-        equal = F.zip_with(F.col(f"x.{side}"), F.col(f"y.{side}"), lambda a, b: F.coalesce(a == b, F.lit(False)))
-        differs = F.array_position(equal, False)
-        return F.when(differs == 0, shorter).otherwise(differs - 1).cast("int")
-
-    grown_by = own.join(other, F.col("x.match") == F.col("y.match")).select(
-        F.col("x.match").alias("match"), grown("left").alias("left"), grown("right").alias("right"), "x.starts", "x.ends"
+    passages = matches.groupBy("id", "before_id", (F.col("at") - F.col("before_at")).alias("shift"), "part").agg(
+        F.min("at").alias("low"), (F.max("at") + min_words).alias("high")
     )
-    return (
-        matches.join(grown_by, "match")
-        .withColumn("n_words", F.col("high") - F.col("low") + F.col("left") + F.col("right"))
-        .where(F.col("n_words") >= min_words)
-        .select(
-            F.col("id").alias(key),
-            F.get("starts", F.col("left")).alias("start"),
-            F.get("ends", F.col("right")).alias("end"),
-            "n_words",
-            F.col("before_id").alias("earlier_id"),
-        )
+    asked = passages.groupBy("id").agg(F.collect_list(F.struct("low", "high", "before_id")).alias("asked"))
+    found = texts.join(asked, "id").select("id", "body", "asked").mapInArrow(
+        _characters, "id long, start long, end long, n_words int, earlier_id long"
     )
+    return found.withColumnRenamed("id", key)
