@@ -82,9 +82,14 @@ def check_game_log_lines(lines: DataFrame, line_col: str = "line", keep: Sequenc
 
 
 def split_fields(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line and field: 0-based ``position`` and the ``field`` text."""
+    """One row per line and field: 0-based ``position`` and the ``field`` text.
+
+    A line of only commas has no field; an empty line has one, which is empty.
+    """
     staged = _split(lines, line_col, keep, -1)
-    return staged.select(*keep, F.posexplode(_FIELDS).alias("position", "field"))
+    only_commas = (F.col(_LINE) != "") & (F.size(_FIELDS) == 1) & (fx.field(_FIELDS, 0) == "")
+    fields = F.when(only_commas, F.array().cast("array<string>")).otherwise(F.col(_FIELDS))
+    return staged.select(*keep, F.posexplode(fields).alias("position", "field"))
 
 
 def field_at(lines: DataFrame, position: int, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -126,3 +131,45 @@ def win_flags(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         fx.win_flag("visiting_score", "home_score").alias("visiting_win"),
         fx.win_flag("home_score", "visiting_score").alias("home_win"),
     )
+
+
+def scored_games(
+    lines: DataFrame, line_col: str = "line", keep: Sequence[str] = (), positions: int = schemas.GAME_HOME_SCORE + 1,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Who played whom, when, and the score, for jobs that need no home runs.
+
+    Returns ``date``, ``season``, ``game_number``, both teams and leagues without quotes,
+    and both scores. A line that does not reach the scores, or has one that is not an
+    integer, fails the job. ``extra`` columns are computed from the line's first
+    ``positions`` fields, in the array column ``_fields``.
+    """
+    staged = _head(lines, line_col, keep, positions)
+    scores = [fx.field(_FIELDS, schemas.GAME_VISITING_SCORE), fx.field(_FIELDS, schemas.GAME_HOME_SCORE)]
+    problem = F.when(~fx.reaches(_FIELDS, schemas.GAME_HOME_SCORE), F.lit("too_few_fields")).when(
+        ~(fx.is_integer_text(scores[0]) & fx.is_integer_text(scores[1])), F.lit("bad_number")
+    )
+    text = {name: fx.unquote(fx.field(_FIELDS, position)) for name, position in schemas.GAME_TEXT_FIELDS.items()}
+    columns = [
+        *(value.alias(name) for name, value in text.items()),
+        fx.season_of(fx.field(_FIELDS, schemas.GAME_DATE)).alias("season"),
+        fx.to_int(scores[0]).alias("visiting_score"),
+        fx.to_int(scores[1]).alias("home_score"),
+        *extra,
+    ]
+    return _rows(staged, keep, problem, columns)
+
+
+def line_digest(line_col: str = "line") -> Column:
+    """32 bytes that are equal for equal lines only, so that long lines need not be shuffled."""
+    return F.unhex(F.sha2(F.col(line_col), 256))
+
+
+def named_games(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Date, both teams and the line's ``digest``; a line that ends before the home team fails the job."""
+    head = lines.select(line_digest(line_col).alias("digest"), F.col(line_col).alias(_LINE),
+                        fx.split_head(line_col, schemas.GAME_HOME_TEAM + 1).alias(_FIELDS))
+    problem = F.when(~fx.reaches(_FIELDS, schemas.GAME_HOME_TEAM), F.lit("too_few_fields"))
+    names = ("date", "visiting_team", "home_team")
+    columns = [fx.unquote(fx.field(_FIELDS, schemas.GAME_TEXT_FIELDS[name])).alias(name) for name in names]
+    return _rows(head, ["digest"], problem, columns)

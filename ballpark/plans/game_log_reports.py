@@ -112,7 +112,7 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPLIT_FIELDS_SQL = f"""WITH {GAMES_CTE}
 SELECT source_file, line_number, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position, unnest(f) AS field
-FROM split_lines"""
+FROM split_lines WHERE line = '' OR rtrim(line, ',') <> ''"""
 
 
 def field_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,9 +374,12 @@ def home_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.home_run_stats(_lines(spark, data_dir))
 
 
-HOME_RUN_STATS_SQL = f"""WITH {GAMES_CTE}
+TEAM_SEASON_STATS_SQL = f"""WITH {GAMES_CTE}
 {_stats_select("team_seasons")}"""
 
+HOME_RUN_STATS_SQL = f"""SELECT * REPLACE (coalesce(pearson, 'NaN'::DOUBLE) AS pearson)
+FROM ({TEAM_SEASON_STATS_SQL})"""
+
 
 def home_run_stats_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics over team-seasons with both away and home games."""

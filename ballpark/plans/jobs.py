@@ -176,9 +176,11 @@ def home_run_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Pearson's r of home runs and winning percentage over all team-seasons,
     with the mean, population stddev and variance of both series. One row.
 
-    A malformed game-log line fails the job.
+    Pearson's r is NaN for fewer than two team-seasons or a constant series. A malformed
+    game-log line fails the job.
     """
-    return statistics.summary(team_seasons_from_lines(lines, line_col))
+    stats = statistics.summary(team_seasons_from_lines(lines, line_col))
+    return stats.withColumn("pearson", F.coalesce("pearson", F.lit(float("nan"))))
 
 
 def home_run_stats_both_sides(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 # Positions read from a game-log line.
 GAME_DATE = 0
+GAME_NUMBER = 1
 GAME_VISITING_TEAM = 3
+GAME_VISITING_LEAGUE = 4
 GAME_HOME_TEAM = 6
+GAME_HOME_LEAGUE = 7
 GAME_VISITING_SCORE = 9
 GAME_HOME_SCORE = 10
 GAME_VISITING_HOME_RUNS = 25
@@ -26,6 +29,45 @@ GAME_INT_FIELDS = {
     "home_home_runs": GAME_HOME_HOME_RUNS,
 }
 
+# Text fields that say which game a line is about.
+GAME_TEXT_FIELDS = {
+    "date": GAME_DATE,
+    "game_number": GAME_NUMBER,
+    "visiting_team": GAME_VISITING_TEAM,
+    "visiting_league": GAME_VISITING_LEAGUE,
+    "home_team": GAME_HOME_TEAM,
+    "home_league": GAME_HOME_LEAGUE,
+}
+
+# A team's batting figures stand together in this order, the visitor's from position 21
+# and the home team's from position 49.
+BATTING_MEASURES = [
+    "at_bats",
+    "hits",
+    "doubles",
+    "triples",
+    "home_runs",
+    "runs_batted_in",
+    "sacrifice_hits",
+    "sacrifice_flies",
+    "hit_by_pitch",
+    "walks",
+    "intentional_walks",
+    "strikeouts",
+    "stolen_bases",
+    "caught_stealing",
+    "double_plays",
+    "interference",
+    "left_on_base",
+]
+GAME_VISITING_BATTING = 21
+GAME_HOME_BATTING = 49
+
+# Starting line-ups: nine players a team, each with an id, a name and a position.
+LINEUP_PLAYERS = 9
+GAME_VISITING_LINEUP = 105
+GAME_HOME_LINEUP = 132
+
 # Schedule columns in the order of their text positions 0 to 11.
 SCHEDULE_TEXT_COLUMNS = [
     "game_date",

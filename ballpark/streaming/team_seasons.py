@@ -19,52 +19,21 @@ counts games. Older versions stay until the storage's own retention removes them
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballpark.operators import game_logs, seasons, statistics
 from ballpark.schemas import TEXT_COLUMN
-from ballpark.sources.paths import path_exists
+from ballpark.sources.versions import read_latest, write_version
 from ballpark.streaming.files import MAX_FILE_AGE, apply_trigger, read_text_stream
 
 
-#: Folder of the small records that name finished versions.
-RECORDS = "records"
-
-
 def team_season_totals(lines: DataFrame, line_col: str = TEXT_COLUMN) -> DataFrame:
     """Team-season totals over a stream (or table) of game-log lines."""
     return seasons.team_seasons(game_logs.parse_games(lines, line_col))
 
 
-def _version(root: str, batch_id: int, run: str) -> str:
-    return f"{root}/versions/batch_id={batch_id}/run={run}"
-
-
-def _write_version(frame: DataFrame, root: str, batch_id: int) -> None:
-    """Write a version whole, then a record that names it."""
-    spark, run = frame.sparkSession, uuid.uuid4().hex
-    frame.write.mode("errorifexists").parquet(_version(root, batch_id, run))
-    record = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(run).alias("run"))
-    record.write.mode("append").parquet(f"{root}/{RECORDS}")
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version published under ``root`` by a stream of this module.
-
-    Only versions with a record count, so one that was being written when its stream
-    stopped is never read, and neither are older ones.
-    """
-    if not path_exists(spark, f"{root}/{RECORDS}"):
-        raise FileNotFoundError(f"nothing published under {root}")
-    newest = spark.read.parquet(f"{root}/{RECORDS}").agg(F.max(F.struct("batch_id", "run")).alias("v")).first()["v"]
-    return spark.read.parquet(_version(root, newest["batch_id"], newest["run"]))
-
-
 def _publisher(totals_path: str | None, stats_path: str | None):
     both = totals_path is not None and stats_path is not None
 
@@ -74,9 +43,9 @@ def _publisher(totals_path: str | None, stats_path: str | None):
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if totals_path is not None:
-                _write_version(batch, totals_path, batch_id)
+                write_version(batch, totals_path, batch_id)
             if stats_path is not None:
-                _write_version(statistics.summary(batch), stats_path, batch_id)
+                write_version(statistics.summary(batch), stats_path, batch_id)
         finally:
             if both:
                 batch.unpersist()

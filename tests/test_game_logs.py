@@ -176,7 +176,7 @@ def test_line_check_names_the_first_broken_rule(spark):
 
 
 def test_split_fields_drops_trailing_empties_and_splits_quoted_commas(spark):
-    lines = lines_frame(spark, ['a,"x,y",,b,,', ",,,"])
+    lines = lines_frame(spark, ['a,"x,y",,b,,', ",,,", ""])
     rows = game_logs.split_fields(lines).collect()
     first = [(r.position, r.field) for r in rows[:5]]
     assert first == [(0, "a"), (1, '"x'), (2, 'y"'), (3, ""), (4, "b")]

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from ballpark.plans import game_log_reports, schedule_reports
+from ballpark.plans import game_log_reports, schedule_reports, season_reports
 from tests.conftest import assert_same_bag
 
 REPORTS = [
     (module, name)
-    for module in (game_log_reports, schedule_reports)
+    for module in (game_log_reports, schedule_reports, season_reports)
     for name in dir(module)
     if name.endswith("_SQL") and callable(getattr(module, name[: -len("_SQL")].lower(), None))
 ]

@@ -139,7 +139,7 @@ def test_no_game_lines_give_one_row_of_nulls(spark):
 
     empty = lines_frame(spark, [])
     rows = jobs.home_run_stats(empty).collect()
-    assert len(rows) == 1 and all(v is None for v in rows[0])
+    assert len(rows) == 1 and math.isnan(rows[0].pearson) and all(v is None for v in rows[0][1:])
     assert jobs.home_run_stats_both_sides(empty).collect()[0].pearson is None
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from ballpark.operators import game_logs, seasons
 from ballpark.plans import jobs
+from ballpark.sources import versions
 from ballpark.streaming import day_games, team_seasons
 from tests.conftest import game_line, lines_frame
 
@@ -89,7 +90,7 @@ def test_stream_stops_on_a_malformed_line(spark, scratch):
 def test_read_latest_takes_the_newest_batch(spark, scratch):
     root = f"{scratch}/published"
     for batch_id, value in ((1, "old"), (10, "new"), (2, "older")):
-        team_seasons._write_version(spark.createDataFrame([(value,)], "v string"), root, batch_id)
+        versions.write_version(spark.createDataFrame([(value,)], "v string"), root, batch_id)
     assert [r.v for r in team_seasons.read_latest(spark, root).collect()] == ["new"]
 
 
