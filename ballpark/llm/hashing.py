@@ -29,7 +29,7 @@ class Block:
     """Words of the rows ``first`` to ``last`` (exclusive) of a batch.
 
     Row ``first + i`` has the words ``offsets[i]`` to ``offsets[i + 1]``. ``starts`` and
-    ``ends`` are byte positions in the block; ``rows`` are the rows' first bytes there.
+    ``ends`` are byte positions in the block's ``data``; ``rows`` are the rows' first bytes there.
     """
 
     first: int
@@ -39,6 +39,7 @@ class Block:
     starts: np.ndarray
     ends: np.ndarray
     rows: np.ndarray
+    data: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -66,8 +67,11 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
-def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[Block]:
-    """Hash every word of ``texts``; with ``lower``, A to Z count as a to z. Nulls are empty."""
+def word_blocks(texts: pa.Array, lower: bool = True, gap: np.ndarray = _GAP) -> Iterator[Block]:
+    """Hash every word of ``texts``; with ``lower``, A to Z count as a to z. Nulls are empty.
+
+    ``gap`` says for each of the 256 bytes whether it separates words.
+    """
     if not len(texts):
         return
     offsets, data = _buffers(texts)
@@ -79,7 +83,7 @@ def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[Block]:
         rows = offsets[first : last + 1] - offsets[first]
         first_byte = np.zeros(len(own) + 1, bool)
         first_byte[rows] = True
-        word = ~_GAP[own]
+        word = ~gap[own]
         before, after = np.empty(len(own), bool), np.empty(len(own), bool)
         before[:1], after[-1:] = False, False
         before[1:], after[:-1] = word[:-1], word[1:]
@@ -89,7 +93,7 @@ def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[Block]:
         sums = np.zeros(len(own) + 1, np.uint64)
         np.cumsum((_LOWERED if lower else _RANDOM)[own] * powers, out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-        yield Block(first, last, hashes, np.searchsorted(starts, rows), starts, ends, rows)
+        yield Block(first, last, hashes, np.searchsorted(starts, rows), starts, ends, rows, own)
         first = last
 
 

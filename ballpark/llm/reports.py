@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables.
 
 Each function takes ``(spark, data_dir)``, where ``data_dir`` holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``, and returns its full result.
+``pages.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``, and returns its full result.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from ballpark.llm import (
     decontamination,
+    hard_negatives,
     host_rules,
     jaccard_join,
     language_profiles,
     line_dedup,
     packing,
+    phrases,
     sharding,
+    simhash,
     suffix_dedup,
     template_extraction,
     url_rules,
@@ -104,3 +107,20 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items they hold."""
     return decontamination.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(rows, anchors=F.col("vec_id") % 100 == 0)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near copies."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases of two and three words."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
