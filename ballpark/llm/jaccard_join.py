@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ballpark.llm.common import stored
 from ballpark.llm.components import connected_components
 from ballpark.llm.hashing import mix, window_sets, word_blocks
+from ballpark.sources.workspace import Workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -216,21 +217,25 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     )
 
 
-def _compare(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (``a``, ``b``) whose whole sets are similar."""
-    pairs = stored(pairs.distinct(), "candidates")
-    pairs = stored(_plausible(pairs, sketches, percent), "candidates")
+def _compare(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
+    """Those of the candidate ``pairs`` (``a``, ``b``) whose whole sets are similar, as a stored table."""
+    candidates = work.store(pairs.distinct(), "candidates")
+    pairs = work.store(_plausible(candidates, sketches, percent), "candidates")
+    work.drop(candidates)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     # Only the texts in some pair are cut into shingles again, and no text is shuffled.
-    found = stored(_shingle_sets(texts, wanted, width), "sets")
+    found = work.store(_shingle_sets(texts, wanted, width), "sets")
     left, right = found.toDF("a", "left"), found.toDF("b", "right")
     both = F.size(F.array_intersect("left", "right"))
-    return (
+    similar = (
         pairs.join(left, "a")
         .join(right, "b")
         .where(100 * both >= percent * (F.size("left") + F.size("right") - both))
         .select("a", "b")
     )
+    similar = work.store(similar, "similar")
+    work.drop(pairs, found)
+    return similar
 
 
 def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,14 +267,14 @@ def similar_documents(
     never turn into all their pairs. Texts without words link with nothing. Rows with
     equal keys count as one document. A row with a null key links with nothing.
     """
-    small = boundary(percent)
+    small, work = boundary(percent), Workspace(documents.sparkSession, "similar")
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    indexed = stored(_index(texts, width, percent, small), "indexed")
+    indexed = work.store(_index(texts, width, percent, small), "indexed")
 
     # One representative for all equal sets; links are looked for among these only.
     same = ["n", "d1", "d2"]
     members = indexed.where("n > 0 AND id IS NOT NULL")
-    classes = stored(members.groupBy(same).agg(F.min("id").alias("id")), "classes")
+    classes = work.store(members.groupBy(same).agg(F.min("id").alias("id")), "classes")
     reps = members.join(classes, [*same, "id"], "left_semi")
     classes = classes.withColumnRenamed("id", "rep")
     # A key that is there twice with different texts has a sketch for each text.
@@ -289,21 +294,22 @@ def similar_documents(
     # Large sets: first each against the first entry of every list it is in ...
     entries = reps.select("id", "n", F.explode("listed").alias("token"))
     entries = entries.repartitionByRange("token", "id").sortWithinPartitions("token", "id")
-    entries = stored(entries.mapInArrow(_with_neighbours, entries.schema), "lists")
+    entries = work.store(entries.mapInArrow(_with_neighbours, entries.schema), "lists")
     heads = entries.groupBy("token").agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("entries"))
-    entries = stored(entries.join(heads.where("entries > 1"), "token"), "lists")
+    listed, entries = entries, work.store(entries.join(heads.where("entries > 1"), "token"), "lists")
+    work.drop(listed)
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     large = lambda a, b: F.greatest(a, b) > small
     with_heads = entries.where(
         (F.col("id") != F.col("head.id")) & fits(F.col("n"), F.col("head.n")) & large(F.col("n"), F.col("head.n"))
     ).select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-    links = stored(links.unionAll(_compare(with_heads, sketches, texts, width, percent)), "links")
+    links = work.store(links.unionAll(_compare(with_heads, sketches, texts, width, percent, work)), "links")
 
     # ... then the pairs in a list that these links have not brought together.
-    groups = stored(connected_components(links), "groups")
+    groups = work.store(connected_components(links), "groups")
     grouped = entries.join(groups, "id", "left").withColumn("part", F.coalesce("component", "id"))
     mixed = grouped.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
-    grouped = stored(grouped.join(mixed, "token", "left_semi").select("token", "id", "n", "part", "head"), "lists")
+    grouped = work.store(grouped.join(mixed, "token", "left_semi").select("token", "id", "n", "part", "head"), "lists")
     x, y = grouped.alias("x"), grouped.alias("y")
     apart = x.join(
         y,
@@ -314,12 +320,15 @@ def similar_documents(
         & fits(F.col("x.n"), F.col("y.n"))
         & large(F.col("x.n"), F.col("y.n")),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    links = links.unionAll(_compare(apart, sketches, texts, width, percent))
+    links = links.unionAll(_compare(apart, sketches, texts, width, percent, work))
 
     groups = connected_components(links).withColumnRenamed("id", "rep")
-    classes = classes.join(groups, "rep", "left").select(*same, F.coalesce("component", "rep").alias("class"))
-    return indexed.join(classes, same, "left").select(
+    named = classes.join(groups, "rep", "left").select(*same, F.coalesce("component", "rep").alias("class"))
+    result = indexed.join(named, same, "left").select(
         F.col("id").alias(key),
         F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("class", "id")).alias("component_id"),
     )
+    result = work.store(result, "documents")
+    work.drop(indexed, entries, grouped)
+    return result
