@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballpark.llm.common import stored
 from ballpark.llm.hashing import minimisers, window_hashes, word_blocks
+from ballpark.sources.workspace import Workspace
 
 #: A run of repeated units is removed when it has at least this many words.
 MIN_WORDS = 25
@@ -74,13 +74,53 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((number, lines))
         owners = np.repeat([number for number, _ in parts], [part.shape[1] for _, part in parts]).astype(np.int64)
         columns = np.concatenate([np.zeros((5, 0), np.int64), *(part for _, part in parts)], axis=1)
-        at, words, start, end = (pa.array(column.astype(np.int32)) for column in columns[:4])
+        columns[1] += columns[0]
+        at, stop, start, end = (pa.array(column.astype(np.int32)) for column in columns[:4])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[owners], pa.int64()), at, words, start, end, pa.array(columns[4])],
-            ["id", "at", "words", "start", "end", "digest"],
+            [pa.array(keys[owners], pa.int64()), at, stop, start, end, pa.array(columns[4])],
+            ["id", "at", "stop", "start", "end", "digest"],
         )
 
 
+_FIRST = ["first_id", "first_at", "first_stop", "first_end"]
+_REPEAT = (
+    "digest long, id long, at int, stop int, start int, end int, first_id long, first_at int, first_stop int, first_end int, edge int"
+)
+#: Rows of :func:`_repeats` that are a repeat within their range, its first unit, or tell its last digest.
+_INNER, _OPENS, _CLOSES = 0, 1, 2
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From a range of units sorted by digest and place, the repeats with the first unit alike.
+
+    A digest may have begun in an earlier range. So the range's first unit comes along, and a
+    row that tells where its last digest first stands.
+    """
+    names, last = ["digest", "id", "at", "stop", "start", "end"], None
+
+    def rows(columns: list[np.ndarray], first: list[np.ndarray], edge: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, *first, edge.astype(np.int32))], [*names, *_FIRST, "edge"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(c).to_numpy() for c in names]
+        opens = last is None
+        if not opens:  # where the digest of the batch before first stands
+            columns = [np.concatenate([a, b]) for a, b in zip(last, columns)]
+        digest = columns[0]
+        new = np.concatenate([[True], digest[1:] != digest[:-1]])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(digest)), 0))
+        keep = np.flatnonzero(~new)
+        if opens:
+            keep = np.concatenate([[0], keep])
+        edge = np.where((keep == 0) & opens, _OPENS, _INNER)
+        yield rows([c[keep] for c in columns], [columns[i][first[keep]] for i in (1, 2, 3, 5)], edge)
+        last = [c[first[-1:]] for c in columns]
+    if last is not None:
+        yield rows(last, [last[i] for i in (1, 2, 3, 5)], np.array([_CLOSES]))
+
+
 def repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -89,30 +129,34 @@ def repeated_passages(
     Returns ``key``, ``start`` and ``end`` (characters of the original text, from 0, end
     exclusive), ``n_words`` and ``first_id``, the smallest key among the documents that
     hold the earliest copies of its parts. Where a passage is not made of whole lines, up
-    to ``NEIGHBOURS - 1`` words at each of its ends may be left out. Rows without a key or
-    text have no passages. Rows with equal keys count as one document, so a row that is
-    there twice is no repeat.
+    to ``NEIGHBOURS - 1`` words at each of its ends may be left out. In a text that repeats
+    itself the first copy stays whole. Rows without a key or text have no passages. Rows with
+    equal keys count as one document, so a row that is there twice is no repeat.
+
+    All units are sorted once, into even ranges, so a line that very many documents share is
+    dealt to as many tasks as it needs.
     """
+    work = Workspace(documents.sparkSession, "passages")
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
     units = texts.where("id IS NOT NULL AND body IS NOT NULL").mapInArrow(
-        _units, "id long, at int, words int, start int, end int, digest long"
-    )
-    units = stored(units, "units")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    repeats = (
-        units.join(firsts, "digest")
-        .where("struct(id, at) <> first")
-        .select("id", "at", (F.col("at") + F.col("words")).alias("stop"), "start", "end", F.col("first.id").alias("first_id"))
+        _units, "id long, at int, stop int, start int, end int, digest long"
     )
+    units, order = work.store(units, "units"), ["digest", "id", "at"]
+    found = work.store(units.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_repeats, _REPEAT), "repeats")
+    work.drop(units)
+    # Digests at the ends of ranges: two rows for each range.
+    heads = found.where(F.col("edge") != _INNER).groupBy("digest").agg(F.min(F.struct(*_FIRST)).alias("head"))
+    repeats = found.where(F.col("edge") != _CLOSES).join(F.broadcast(heads), "digest", "left")
+    repeats = repeats.select("id", "at", "stop", "start", "end", F.coalesce("head", F.struct(*_FIRST)).alias("first"))
+    repeats = repeats.where("id <> first.first_id OR at <> first.first_at")
+    # A unit that overlaps its own first copy counts only from the end of that copy on.
+    behind = lambda own, first: F.when(F.col("id") == F.col("first.first_id"), F.greatest(own, first)).otherwise(F.col(own)).alias(own)
+    repeats = repeats.select("id", behind("at", "first.first_stop"), "stop", behind("start", "first.first_end"), "end", "first.first_id")
+    repeats = repeats.where("at < stop")
     before = "PARTITION BY id ORDER BY at, stop ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     runs = repeats.selectExpr("*", f"int(coalesce(at > max(stop) OVER ({before}), true)) AS opens")
     runs = runs.selectExpr("*", "sum(opens) OVER (PARTITION BY id ORDER BY at, stop ROWS UNBOUNDED PRECEDING) AS run")
-    return (
+    passages = (
         runs.groupBy("id", "run")
         .agg(
             F.min("start").alias("start"),
@@ -123,6 +167,9 @@ def repeated_passages(
         .where(F.col("n_words") >= min_words)
         .select(F.col("id").alias(key), "start", "end", "n_words", "first_id")
     )
+    passages = work.store(passages, "passages")
+    work.drop(found)
+    return passages
 
 
 def _cut(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
