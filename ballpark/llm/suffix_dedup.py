@@ -156,16 +156,17 @@ def repeated_passages(
     earlier place has is whole in one row; a longer passage may be in several that overlap,
     with different earlier documents. Words are compared with A to Z in lower case.
     ``min_words`` is at least 50. Rows with a null key or text have none; a key that is
-    there twice counts as one document.
+    there twice counts as one document, with the first of its texts in order.
     """
     if min_words < MIN_WORDS:
         raise ValueError(f"min_words must be at least {MIN_WORDS}")
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
     texts = texts.where("id IS NOT NULL AND body IS NOT NULL")
+    if not texts.groupBy("id").count().where("count > 1").isEmpty():
+        texts = stored(texts.groupBy("id").agg(F.min("body").alias("body")), "one-text-a-key")
     suffixes = _earlier_equals(stored(texts.mapInArrow(_suffixes, _PLACE), "suffixes"), "neighbours")
     both = suffixes.select("id", "at").unionAll(suffixes.select("before_id", "before_at"))
     asked = both.groupBy("id").agg(F.collect_set("at").alias("asked"))
-    texts = texts.dropDuplicates(["id"])
     windows = stored(texts.join(asked, "id").select("id", "body", "asked").mapInArrow(_windows(min_words), _PLACE), "windows")
 
     # Windows at the same distance from their earlier copies that overlap or touch are one passage.
