@@ -47,21 +47,21 @@ def _bytes_by_letter() -> dict[str, int]:
 class IdEncoder:
     """Token ids of texts by a byte-level tokenizer file.
 
-    Latin texts go through a faster library with the vocabulary of the same file, which
+    The string of a special token in a text becomes that token, as the file has it. Latin texts go through a faster library with the vocabulary of the same file, which
     gives the same ids; all others go through the file's own.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         letters = _bytes_by_letter()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        self.special = tuple(special)
         self.latin = tiktoken.Encoding("latin", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if _OTHER.search(text):
+        if _OTHER.search(text) or any(token in text for token in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.latin.encode_ordinary(text), "<u4")
 
