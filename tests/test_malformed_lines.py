@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ballpark.functions import fields as fx
 from ballpark.operators import game_logs, schedule
 from ballpark.plans import jobs
+from ballpark.sources import versions
 from ballpark.streaming import day_games, team_seasons
 from tests.conftest import game_line, lines_frame
 
@@ -73,7 +74,7 @@ def test_a_late_file_is_read_after_a_restart(spark, scratch):
     assert run() == {"2014"}
     deliver("late.txt", game_line("19990401", "AAA", "BBB", 5, 3, 2, 1), 30)
     assert run() == {"1999", "2014"}
-    assert team_seasons.read_latest(spark, f"{scratch}/stats").count() == 1
+    assert versions.read_latest(spark, f"{scratch}/stats").count() == 1
 
 
 def test_a_late_schedule_file_is_read_after_a_restart(spark, scratch):
@@ -90,9 +91,9 @@ def test_a_late_schedule_file_is_read_after_a_restart(spark, scratch):
 
 def test_an_unfinished_version_is_not_read(spark, scratch):
     root = f"{scratch}/published"
-    team_seasons._write_version(spark.range(2), root, 0)
-    spark.range(1).write.parquet(team_seasons._version(root, 1, "zzz"))  # stopped before its record
-    assert team_seasons.read_latest(spark, root).count() == 2
+    versions.write_version(spark.range(2), root, 0)
+    spark.range(1).write.parquet(f"{root}/versions/batch_id=1/run=zzz")  # stopped before its record
+    assert versions.read_latest(spark, root).count() == 2
 
 
 def test_a_small_selection_is_one_file_and_an_empty_side_has_its_folder(spark, scratch):
