@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -121,3 +124,15 @@ def test_phrases_match_brute_force(spark, top):
     expected = list(_phrases(rows, top, 10))
     assert len(expected) > 8 and sorted(found) == sorted(expected)
     assert phrases.mine_phrases(frame.limit(0)).count() == 0
+
+
+def test_counting_phrases_holds_one_block_of_words():
+    texts = pa.array([" ".join(f"w{(i * j) % 4999}" for j in range(400)) for i in range(10_000)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(["aa"] * len(texts))], ["body", "lang"])
+    everything = SimpleNamespace(value=np.full(phrases.TABLE_BITS // 8, 255, np.uint8))
+    next(phrases._count_pairs(everything)(iter([batch.slice(0, 1)])))  # tables that are made once
+    tracemalloc.start()
+    total = sum(sum(found.column("n").to_pylist()) for found in phrases._count_pairs(everything)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 399 * len(texts) and peak < 250 << 20
