team_streaks: order a day's games without shuffling their lines

Symptom: team_streaks shuffled 909 MB for 0.10 GB of game logs, nine times what it read.
Evidence: 372 and 381 MB of it were whole lines, joined back to the games only to put those of one day in order; the table was read twice for that.
Fix: A line's fields up to the scores already decide its place among games with other results, so only these travel with each game. The joins and the second read are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 374 s, shuffle 9.78 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.22 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 413 -> 252 MB; at 6 GB of input CPU 3020 -> 1184 s, shuffle 59.08 -> 4.97 GB, spill 0.27 -> 0.27 GB, read 16.85 -> 7.33 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 732 -> 377 s, shuffle 9.78 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 413 -> 252 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballpark import schemas
 from ballpark.functions import fields as fx
 from ballpark.sources.workspace import Workspace
 
@@ -59,12 +60,14 @@ def daily_standings(games: DataFrame) -> DataFrame:
     return totals.withColumn("place", F.rank().over(ranked).cast("bigint"))
 
 
-def _ties(sides: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of those lines whose order in a team's day depends on it."""
-    slot = ["team", "season", "date", "game_number"]
-    shared = sides.groupBy(*slot).agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least <> most")
-    tied = sides.join(shared, slot, "left_semi").select("digest").distinct()
-    return lines.join(tied, "digest", "left_semi").dropDuplicates(["digest"])
+def _head(line: str) -> Column:
+    """The line up to and with the comma after the home score: all that decides who won.
+
+    Lines with different heads are in the order of their heads, as no head begins another
+    unless its line ends there.
+    """
+    fields = F.substring_index(line, ",", schemas.GAME_HOME_SCORE + 1)
+    return F.left(F.col(line), F.length(fields) + 1)
 
 
 def longest_streaks(games: DataFrame) -> DataFrame:
@@ -76,8 +79,8 @@ def longest_streaks(games: DataFrame) -> DataFrame:
     counts. Without a win the streak is 0 and the dates are null.
 
     A day is summed up first: how its streaks begin and end, and the longest within it. A
-    season is then put together from its days, so no task holds all games of a team. Texts
-    are shuffled only where two games of a team have the same date and number.
+    season is then put together from its days, so no task holds all games of a team. Lines
+    are put in order by their heads, so their long texts are never shuffled.
     """
     work = Workspace(games.sparkSession, "team-streaks")
 
@@ -87,14 +90,18 @@ def longest_streaks(games: DataFrame) -> DataFrame:
     sides = F.array(
         side("visiting_team", VISITOR, "visiting_score", "home_score"), side("home_team", HOST, "home_score", "visiting_score")
     )
-    played = games.select("season", "date", "game_number", "digest", F.inline(sides)).distinct()
-    played = work.store(played, "played")
-    ordered = played.join(_ties(played, games.select("digest", "line")), "digest", "left")
+    columns = ["season", "date", "game_number", "visiting_team", "home_team", "visiting_score", "home_score", "digest"]
+    played = work.store(games.select(*columns, _head("line").alias("head")).distinct(), "played")
+    # Lines with the same head have the same results. Which is which matters only in games of
+    # a team against itself, where the two results of a line stay together.
+    apart = F.when(F.col("visiting_team") == F.col("home_team"), F.col("digest")).alias("apart")
+    results = played.select("season", "date", "game_number", "head", apart, F.inline(sides))
 
     # A run is the wins between two games that were not won; it is told by how many came before.
     day = ["team", "season", "date"]
-    before = Window.partitionBy(*day).orderBy("game_number", "line", "role").rowsBetween(Window.unboundedPreceding, 0)
-    runs = ordered.withColumn("run", F.sum(1 - F.col("win")).over(before)).groupBy(*day, "run").agg(F.sum("win").alias("wins"))
+    order = ["game_number", "head", "apart", "role"]
+    before = Window.partitionBy(*day).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    runs = results.withColumn("run", F.sum(1 - F.col("win")).over(before)).groupBy(*day, "run").agg(F.sum("win").alias("wins"))
     days = runs.groupBy(*day).agg(
         F.max("run").alias("stops"),
         F.sum(F.when(F.col("run") == 0, F.col("wins")).otherwise(0)).alias("first"),

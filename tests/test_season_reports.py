@@ -109,23 +109,43 @@ def test_standings_match_brute_force(spark):
     assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_streaks_match_brute_force(spark, seed):
-    lines = [line + f",{i % 7}" for i, line in enumerate(_lines(_random_games(120, seed)))]
+def _check_streaks(spark, lines):
+    """Compare with brute force; returns the frame of streaks."""
     expected = {}
     for team in TEAMS:
         results = []
         for line in set(lines):
             f = line.replace('"', "").split(",")
-            results += [(f[0], f[1], line, role, own > other) for role, (name, own, other) in enumerate([(f[3], f[9], f[10]), (f[6], f[10], f[9])]) if name == team]
+            scores = int(f[9]), int(f[10])
+            results += [(f[0], f[1], line, role, own > other) for role, (name, own, other) in enumerate([(f[3], *scores), (f[6], *scores[::-1])]) if name == team]
         best, run = (0, None, None), []
         for date, _, _, _, win in sorted(results):
             run = [*run, date] if win else []
             best = (len(run), run[0], run[-1]) if len(run) > best[0] else best
         expected[team] = best
     frame = lines_frame(spark, lines).withColumn("digest", game_logs.line_digest())
-    rows = standings.longest_streaks(game_logs.scored_games(frame, keep=["line", "digest"])).collect()
-    assert {r.team: tuple(r)[2:] for r in rows} == expected
+    streaks = standings.longest_streaks(game_logs.scored_games(frame, keep=["line", "digest"]))
+    assert {r.team: tuple(r)[2:] for r in streaks.collect()} == expected
+    return streaks
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_streaks_match_brute_force(spark, seed):
+    _check_streaks(spark, [line + f",{i % 7}" for i, line in enumerate(_lines(_random_games(120, seed)))])
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_streaks_order_games_of_a_day_by_line_without_joining_the_lines(spark, seed):
+    """Made-up lines of three days that often differ only in how a score is written or after it."""
+    random.seed(seed)
+    score = lambda: random.choice(["1", "1 ", " 1", "01", "11", "2", "2 ", "21"])
+    lines = [
+        f'{random.choice(["2001040%d", chr(34) + "2001040%d" + chr(34)]) % random.randint(1, 3)},0,Sun,{random.choice(TEAMS)},L1,1,{random.choice(TEAMS)},L1,1,'
+        f'{score()},{score()}{random.choice(["", ",", ",,", ",x", ", ", ",é,1"])}'
+        for _ in range(150)
+    ]
+    streaks = _check_streaks(spark, [*lines, *lines[:20]])
+    assert "Join" not in streaks._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_ratings_solve_their_equations(spark):
