team_streaks: take each day's sums from its last game

Symptom: With fewer bytes to shuffle, Spark gives each task more games, and on 100 times the small table a task of team_streaks held up to 579 MB.
Evidence: The stage that sums up days kept four hash tables of all its days besides the sorted games. Before lines stopped being shuffled, its largest task held 304 MB.
Fix: Running sums over a day's games in order give the same figures at its last game, so the groupings and their hash tables are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 374 s, shuffle 9.78 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.22 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 413 -> 252 MB; at 6 GB of input CPU 3020 -> 1184 s, shuffle 59.08 -> 4.97 GB, spill 0.27 -> 0.27 GB, read 16.85 -> 7.33 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 732 -> 377 s, shuffle 9.78 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 413 -> 252 MB.

@@ -97,17 +97,22 @@ def longest_streaks(games: DataFrame) -> DataFrame:
     apart = F.when(F.col("visiting_team") == F.col("home_team"), F.col("digest")).alias("apart")
     results = played.select("season", "date", "game_number", "head", apart, F.inline(sides))
 
-    # A run is the wins between two games that were not won; it is told by how many came before.
+    # After each game of a day: wins and other games so far, and the wins before the last of those
+    # other games. A day's last game has its sums, so no grouping has to hold all days at once.
     day = ["team", "season", "date"]
-    order = ["game_number", "head", "apart", "role"]
-    before = Window.partitionBy(*day).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    runs = results.withColumn("run", F.sum(1 - F.col("win")).over(before)).groupBy(*day, "run").agg(F.sum("win").alias("wins"))
-    days = runs.groupBy(*day).agg(
-        F.max("run").alias("stops"),
-        F.sum(F.when(F.col("run") == 0, F.col("wins")).otherwise(0)).alias("first"),
-        F.max("wins").alias("longest"),
-        F.max_by("wins", "run").alias("last"),
+    in_order = Window.partitionBy(*day).orderBy("game_number", "head", "apart", "role")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    results = results.select(
+        "*", F.sum("win").over(so_far).alias("wins"), F.sum(1 - F.col("win")).over(so_far).alias("stops"), F.lead("win").over(in_order).alias("next")
+    )
+    results = results.withColumn("past", F.max(F.when(F.col("win") == 0, F.col("wins"))).over(so_far))
+    streak = F.col("wins") - F.coalesce("past", F.lit(0))
+    results = results.select("*", F.min("past").over(so_far).alias("until_stop"), F.max(streak).over(so_far).alias("longest"))
+    days = results.where("next IS NULL").select(
+        *day, "stops", F.coalesce("until_stop", "wins").alias("first"), "longest", streak.alias("last")
     )
+
+    # A run is the wins between two games that were not won; it is told by how many came before.
     earlier = Window.partitionBy("team", "season").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("run", F.coalesce(F.sum("stops").over(earlier), F.lit(0)))
 
